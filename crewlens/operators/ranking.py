@@ -39,7 +39,34 @@ def global_positions(
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id())
+    out = _number_partitions(ranged, checkpoint)
+
+    if group_cols:
+        starts = out.groupBy(*group_cols).agg(
+            F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_group_n")
+        )
+        out = out.join(starts, list(group_cols), "inner").withColumn(
+            position_col, F.col("_global") - F.col("_start")
+        )
+        if count_col:
+            out = out.withColumn(count_col, F.col("_group_n"))
+        return out.drop("_total", "_global", "_start", "_group_n")
+
+    out = out.withColumn(position_col, F.col("_global"))
+    if count_col:
+        out = out.withColumn(count_col, F.col("_total"))
+    return out.drop("_total", "_global")
+
+
+def row_ids(df: DataFrame, name: str = "row_id", start: int = 1, checkpoint: bool = True) -> DataFrame:
+    """Number rows ``start .. start + n - 1`` in no particular order, without a global sort."""
+    out = _number_partitions(df, checkpoint)
+    return out.withColumn(name, F.col("_global") + F.lit(start)).drop("_total", "_global")
+
+
+def _number_partitions(df: DataFrame, checkpoint: bool) -> DataFrame:
+    """Add ``_global`` (0-based number in partition order) and ``_total`` (row count)."""
+    tagged = df.withColumn("_row_tag", F.monotonically_increasing_id())
     if checkpoint:
         shared_dir(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
@@ -56,25 +83,11 @@ def global_positions(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
+    # one small row per partition, so the broadcast is bounded by the partition count
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
         "_global", F.col("_offset") + F.col("_local")
     )
-
-    if group_cols:
-        starts = out.groupBy(*group_cols).agg(
-            F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_group_n")
-        )
-        out = out.join(starts, list(group_cols), "inner").withColumn(
-            position_col, F.col("_global") - F.col("_start")
-        )
-        if count_col:
-            out = out.withColumn(count_col, F.col("_group_n"))
-        return out.drop("_row_tag", "_part", "_local", "_offset", "_total", "_global", "_start", "_group_n")
-
-    out = out.withColumn(position_col, F.col("_global"))
-    if count_col:
-        out = out.withColumn(count_col, F.col("_total"))
-    return out.drop("_row_tag", "_part", "_local", "_offset", "_total", "_global")
+    return out.drop("_row_tag", "_part", "_local", "_offset")
 
 
 def quantile_rank(

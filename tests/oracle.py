@@ -51,11 +51,13 @@ def _key(row):
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, f"{v:.6g}"))
+            out.append((0, 0.0, ""))
+        elif isinstance(v, bool):
+            out.append((1, float(v), ""))
+        elif isinstance(v, (int, float)):
+            out.append((1, round(float(v), 6), ""))
         else:
-            out.append((2, repr(v)))
+            out.append((2, 0.0, repr(v)))
     return out
 
 
