@@ -38,33 +38,36 @@ def _pct6(c) -> F.Column:
     return F.round(c * F.lit(100.0), 6)
 
 
+def encode_cohort(cohort: DataFrame) -> DataFrame:
+    """Cohort rows plus ``market_band``, ``adjustment_band`` and the 15 indicators ``encoded``."""
+    banded = cohort.withColumn(
+        "market_band", MARKET_RATIO_BINS.label("final_market_ratio")
+    ).withColumn("adjustment_band", ADJUSTMENT_BINS.label(_pct6(F.col("adjustment_diff"))))
+    return banded.withColumn("encoded", model.encode_levels(GROUPS))
+
+
 def one_hot_cohort(cohort: DataFrame) -> DataFrame:
     """Per cohort row: the four model inputs, their 15 indicators and the leaver label."""
-    banded = cohort.select(
-        "employee_id",
-        MARKET_RATIO_BINS.label("final_market_ratio").alias("market_band"),
-        ADJUSTMENT_BINS.label(_pct6(F.col("adjustment_diff"))).alias("adjustment_band"),
-        F.col("potential").cast("string").alias("potential"),
-        "performance",
-        "terminated",
-    )
-    return banded.select(
-        "employee_id", "market_band", "adjustment_band", "potential", "performance",
-        model.encode_levels(GROUPS), "terminated",
+    return encode_cohort(cohort).select(
+        "employee_id", "market_band", "adjustment_band", F.col("potential").cast("string").alias("potential"),
+        "performance", "encoded", "terminated",
     )
 
 
 def june_encoded(current: DataFrame) -> DataFrame:
-    """June rows on the February inputs: percentages from fractions, potential from codes."""
+    """June rows on the February inputs: percentages from fractions, potential from codes.
+
+    All June columns are kept; the potential label used for encoding is
+    ``potential_level`` (the original code column stays as it is).
+    """
     banded = current.select(
-        "employee_id",
-        "management_board",
+        "*",
         MARKET_RATIO_BINS.label(_pct6(F.col("market_ratio"))).alias("market_band"),
         ADJUSTMENT_BINS.label(_pct6(F.col("total_pct_adjustment"))).alias("adjustment_band"),
-        recode(F.col("potential"), POTENTIAL_CODES).alias("potential"),
-        "performance",
+        recode(F.col("potential"), POTENTIAL_CODES).alias("potential_level"),
     )
-    return banded.withColumn("encoded", model.encode_levels(GROUPS))
+    groups = [g if g.name != "potential" else model.LevelGroup("potential", "potential_level", g.levels) for g in GROUPS]
+    return banded.withColumn("encoded", model.encode_levels(groups))
 
 
 def fit_cohort(encoded: DataFrame, C: float = 1.0) -> model.Coefficients:
