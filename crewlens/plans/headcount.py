@@ -308,3 +308,12 @@ def run_sample_tables(spark: SparkSession, base_dir: str, on_date=None, target_d
     names = ["headcount", "timecards", "loyalty_txns", "loyalty_scans", "loyalty_identities"]
     target = target_dir or f"{job_dir(spark, 'sample_tables')}"
     return sample_tables(spark, {n: getattr(t, n) for n in names}, target, 10, on_date)
+
+
+def run_timecard_latest_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each employee's latest punched date and codes, maintained by the checkpointed timecard stream."""
+    from crewlens.streaming.timecards import latest_timecards_table, run_timecard_stream
+
+    work = work_dir or job_dir(spark, "timecard_latest", fresh=True)
+    run_timecard_stream(spark, f"{base_dir.rstrip('/')}/timecards.parquet", f"{work}/updates", f"{work}/checkpoint")
+    return latest_timecards_table(spark, f"{work}/updates")

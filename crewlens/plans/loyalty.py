@@ -260,3 +260,13 @@ def run_scan_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_award_points_by_day_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return award_points_by_day(t.loyalty_txns, t.loyalty_scans)
+
+
+def run_award_points_by_day(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Award activity per day and code, computed by the checkpointed scan stream."""
+    from crewlens.streaming.awards import award_points_table, run_award_stream
+
+    work = work_dir or job_dir(spark, "award_points_by_day", fresh=True)
+    t = Tables(spark, base_dir)
+    run_award_stream(spark, f"{base_dir.rstrip('/')}/loyalty_scans.parquet", t.loyalty_txns, f"{work}/partials", f"{work}/checkpoint")
+    return award_points_table(spark, f"{work}/partials")
