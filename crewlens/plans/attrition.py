@@ -295,3 +295,19 @@ def run_binning_quality(spark: SparkSession, base_dir: str, as_of=None) -> DataF
 
 def run_category_effects(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     return category_effects(employee_features(Tables(spark, base_dir).people, as_of))
+
+
+OPTIMAL_NUMERIC = ("age", "tenure", "total_base_pay_amount", "scheduled_weekly_hours")
+OPTIMAL_CATEGORICAL = ("job_functions", "time_type", "employee_type", "gender", "pay_group", "promoted")
+
+
+def attrition_optimal_bins(features: DataFrame, **options) -> DataFrame:
+    """Supervised optimal bins of the four numeric and six categorical drivers against leaving."""
+    from crewlens.operators.optimal_binning import optimal_bins
+
+    rows = features.withColumn("promoted", F.col("promoted").cast("string"))
+    return optimal_bins(rows, "terminated", OPTIMAL_NUMERIC, OPTIMAL_CATEGORICAL, **options)
+
+
+def run_attrition_optimal_bins(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    return attrition_optimal_bins(employee_features(Tables(spark, base_dir).people, as_of))
