@@ -317,3 +317,15 @@ def run_timecard_latest_stream(spark: SparkSession, base_dir: str, work_dir: str
     work = work_dir or job_dir(spark, "timecard_latest", fresh=True)
     run_timecard_stream(spark, f"{base_dir.rstrip('/')}/timecards.parquet", f"{work}/updates", f"{work}/checkpoint")
     return latest_timecards_table(spark, f"{work}/updates")
+
+
+def weekly_category_counts(backfill: DataFrame) -> DataFrame:
+    """Headcount per report week, cost centre and department category of the weekly reports."""
+    return backfill.groupBy("report_date", "cost_center_id", "category").agg(
+        F.count_distinct("employee_id").alias("employees"), F.count(F.lit(1)).alias("rows")
+    )
+
+
+def run_weekly_category_counts(spark: SparkSession, base_dir: str, run_date=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return weekly_category_counts(weekly_headcount_backfill(t.headcount, t.timecards, t.fiscal_calendar, run_date))

@@ -202,3 +202,14 @@ def run_score_later_cohort(spark: SparkSession, base_dir: str, seed: int = DEFAU
 
 def run_woe_model(spark: SparkSession, base_dir: str, n: int = 3, seed: int = DEFAULT_SEED) -> DataFrame:
     return woe_model(load_cohort(spark, base_dir).persist(), n, seed)
+
+
+def attrition_model_validation(cohort: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Accuracy and confusion counts of the February model on its validation split."""
+    coefs, rows = train_february(cohort, seed)
+    held_out = rows.where(F.col("split") == F.lit("validation"))
+    return model.confusion_counts(held_out, "terminated", model.score(coefs, "encoded"))
+
+
+def run_attrition_model_validation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    return attrition_model_validation(load_cohort(spark, base_dir).persist(), seed)

@@ -113,3 +113,18 @@ def test_woe_model_reports_three_parameters(spark, data_root):
     assert [r["feature"] for r in out] == ["intercept", "market_band_woe", "adjustment_band_woe"]
     for r in out:
         assert r["odds"] == pytest.approx(np.exp(r["coefficient"]))
+
+
+def test_validation_report_matches_newton_fit(spark, data_root):
+    cohort = load_cohort(spark, os.path.join(data_root, "sf0.1"))
+    rows = model.hash_split(models.one_hot_cohort(cohort), "employee_id", models.SPLIT_FRACTIONS, models.DEFAULT_SEED)
+    data = rows.select("encoded", "terminated", "split").collect()
+    train = [r for r in data if r["split"] == "train"]
+    held = [r for r in data if r["split"] == "validation"]
+    beta = newton_logistic(np.array([r["encoded"] for r in train], float), np.array([r["terminated"] for r in train], float))
+    x = np.hstack([np.ones((len(held), 1)), np.array([r["encoded"] for r in held], float)])
+    y = np.array([r["terminated"] for r in held])
+    pred = (1 / (1 + np.exp(-x @ beta)) > 0.5).astype(int)
+    got = models.attrition_model_validation(cohort).first()
+    assert got["tn"] + got["fp"] + got["fn"] + got["tp"] == len(held)
+    assert got["accuracy"] == pytest.approx((pred == y).mean(), abs=2 / max(len(held), 1))
