@@ -154,8 +154,8 @@ def weekly_headcount(
     staff = _dc_staff(headcount.where(F.col("report_effective_date") == _date_lit(r)))
     codes = latest_timecard_category(timecards, r).select("emple_id", "category")
     joined = staff.join(codes, staff.employee_id == codes.emple_id, "left")
-    with_week = joined.withColumn("_report", _date_lit(r)).join(
-        _calendar_week(calendar), F.col("_report") == F.col("_cal_dt"), "left"
+    with_week = joined.join(
+        _calendar_week(calendar), F.col("report_effective_date") == F.col("_cal_dt"), "left"
     )
     return with_week.select(*_report_columns(run)).distinct()
 
