@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewlens.workers import ship_with_tasks
+
 RESULT_SCHEMA = (
     "feature string, bin int, label string, n long, events long, non_events long, "
     "event_rate double, woe double, iv double, feature_iv double"
@@ -199,3 +201,6 @@ def optimal_bins(
     """Optimal bins per feature: one row per bin (and a ``Missing`` row where values are missing)."""
     counts = prebin_counts(df, label, numeric, categorical, max_prebins)
     return counts.groupBy("feature").applyInPandas(_merge_feature(min_bin_share, max_bins, monotonic), RESULT_SCHEMA)
+
+
+ship_with_tasks(__name__)

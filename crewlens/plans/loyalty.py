@@ -13,7 +13,7 @@ staff-card pairs are de-duplicated before they meet the identities.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.columns import concat_datetime
@@ -193,12 +193,14 @@ def late_loyalty_rows(txns: DataFrame, lag_days: int = 1) -> DataFrame:
 def scan_code_counts(scans: DataFrame) -> DataFrame:
     """Rows per scan code (exact text), its share of all scans, and award-code flags."""
     counts = scans.groupBy("scan_cd").agg(F.count(F.lit(1)).alias("n"))
-    # the grouped result has one row per distinct code, so the total is a small window
-    total = F.sum("n").over(Window.partitionBy())
+    # the row count is one scalar (Parquet answers it without reading columns),
+    # so the many distinct codes never meet in one task
+    total = scans.count()
+    share = F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return counts.select(
         "scan_cd",
         "n",
-        (F.col("n") / total).alias("share"),
+        share.alias("share"),
         F.col("scan_cd").isin(*AWARD_CODES).alias("is_award_code"),
         F.trim("scan_cd").isin(*AWARD_CODES).alias("trimmed_award"),
     )

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crewlens.functions.columns import path_category
 from crewlens.streaming.sources import parquet_stream
+from crewlens.workers import ship_with_tasks
 
 STATE_SCHEMA = "appl_dt date, codes array<int>, has_null boolean"
 OUTPUT_SCHEMA = "emple_id long, appl_dt date, category int"
@@ -100,3 +101,6 @@ def latest_timecards_table(spark: SparkSession, log_dir: str) -> DataFrame:
     log = spark.read.parquet(log_dir)
     newest = log.withColumn("_last", F.max("batch_id").over(Window.partitionBy("emple_id")))
     return newest.where(F.col("batch_id") == F.col("_last")).select("emple_id", "appl_dt", "category").distinct()
+
+
+ship_with_tasks(__name__)
