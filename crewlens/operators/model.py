@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -84,11 +85,13 @@ def fit_logistic(
     max_iter: int = 1000,
 ) -> Coefficients:
     """L2 logistic regression on an array<int|double> feature column (see module docstring)."""
-    n = require_two_classes(df, label)
     data = df.select(
         array_to_vector(F.col(features).cast("array<double>")).alias("features"),
         F.col(label).cast("double").alias("label"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # every optimizer iteration is one pass over the training rows: keep them
+    # materialised instead of recomputing the cohort join each time
+    n = require_two_classes(data, "label")
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -100,7 +103,10 @@ def fit_logistic(
         maxIter=max_iter,
         family="binomial",
     )
-    model = lr.fit(data)
+    try:
+        model = lr.fit(data)
+    finally:
+        data.unpersist()
     return Coefficients(float(model.intercept), tuple(float(w) for w in model.coefficients), tuple(names))
 
 
