@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crewlens.plans import loyalty, reference_sql
+from crewlens.plans import loyalty, result_sql
 from tests.oracle import assert_same_rows, duckdb_frame, rows_of
 
 
@@ -19,7 +19,7 @@ def test_award_report_rows_and_numbering(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     got = loyalty.run_loyalty_awards(spark, base).cache()
     _check_row_ids(got)
-    assert_same_rows(got.drop("row_id"), duckdb_frame(base, reference_sql("loyalty_award_rows")))
+    assert_same_rows(got.drop("row_id"), duckdb_frame(base, result_sql("loyalty_award_rows")))
 
 
 def test_award_refresh_replaces_and_is_idempotent(spark, data_root, scratch):
@@ -33,7 +33,7 @@ def test_award_refresh_replaces_and_is_idempotent(spark, data_root, scratch):
     _check_row_ids(second)
     rows2 = rows_of(second.drop("row_id").toPandas())
     assert rows1 == rows2
-    want = duckdb_frame(base, reference_sql("loyalty_award_rows"))
+    want = duckdb_frame(base, result_sql("loyalty_award_rows"))
     assert len(rows2) == len(want)
     assert earlier >= 0
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from crewlens.plans import headcount, loyalty, reference_sql
+from crewlens.plans import headcount, loyalty, result_sql
 from crewlens.streaming.awards import award_points_table, run_award_stream
 from crewlens.streaming.timecards import latest_timecards_table, run_timecard_stream
 from tests.oracle import assert_same_rows, duckdb_frame
@@ -15,14 +15,14 @@ from tests.oracle import assert_same_rows, duckdb_frame
 def test_award_stream_matches_sql(spark, data_root, folder, scratch):
     base = os.path.join(data_root, folder)
     got = loyalty.run_award_points_by_day(spark, base, work_dir=scratch)
-    assert_same_rows(got, duckdb_frame(base, reference_sql("award_points_by_day")))
+    assert_same_rows(got, duckdb_frame(base, result_sql("award_points_by_day")))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_timecard_stream_matches_sql(spark, data_root, folder, scratch):
     base = os.path.join(data_root, folder)
     got = headcount.run_timecard_latest_stream(spark, base, work_dir=scratch)
-    assert_same_rows(got, duckdb_frame(base, reference_sql("timecard_latest_stream")))
+    assert_same_rows(got, duckdb_frame(base, result_sql("timecard_latest_stream")))
 
 
 def _split_files(df, folder, key, parts):
@@ -62,7 +62,7 @@ def test_award_stream_restarts_in_any_order(spark, data_root, scratch):
     _feed(paths[:2], landing)
     run_award_stream(spark, landing, txns, state, ckpt, max_files_per_trigger=1)
     run_award_stream(spark, landing, txns, state, ckpt)
-    assert_same_rows(award_points_table(spark, state), duckdb_frame(base, reference_sql("award_points_by_day")))
+    assert_same_rows(award_points_table(spark, state), duckdb_frame(base, result_sql("award_points_by_day")))
 
 
 def test_timecard_stream_late_rows_and_restart(spark, data_root, scratch):
@@ -74,7 +74,7 @@ def test_timecard_stream_late_rows_and_restart(spark, data_root, scratch):
     run_timecard_stream(spark, landing, log, ckpt, max_files_per_trigger=1)
     _feed(paths[3:], landing)
     run_timecard_stream(spark, landing, log, ckpt, max_files_per_trigger=1)
-    assert_same_rows(latest_timecards_table(spark, log), duckdb_frame(base, reference_sql("timecard_latest_stream")))
+    assert_same_rows(latest_timecards_table(spark, log), duckdb_frame(base, result_sql("timecard_latest_stream")))
 
 
 def test_timecard_state_rules(spark, scratch):
