@@ -108,3 +108,23 @@ def quantile_band(position: ColumnOrName, n: ColumnOrName, k: int = 5) -> Column
     i, total = _col(position).cast("long"), _col(n).cast("long")
     raw = F.floor((F.lit(k) * i + total - F.lit(2)) / (total - F.lit(1))) - F.lit(1)
     return F.when(total <= F.lit(1), F.lit(0)).otherwise(F.greatest(F.lit(0), raw)).cast("int")
+
+
+HOURLY_ANNUAL_FACTOR = 280  # multiplier from an hourly market reference to an annual one
+
+
+def annualize(rate: ColumnOrName, grade: ColumnOrName, factor: float = HOURLY_ANNUAL_FACTOR) -> Column:
+    """Annual figure of a market reference: ``rate * factor`` when the grade is hourly.
+
+    A grade is hourly when its text contains ``Hourly``; a missing grade is
+    not hourly, so its rate is kept as it is.
+    """
+    g = _col(grade)
+    return F.when(F.coalesce(g.contains("Hourly"), F.lit(False)), _col(rate) * F.lit(factor)).otherwise(_col(rate))
+
+
+def reference_years(as_of: ColumnOrName | None = None) -> list[Column]:
+    """The report day (default today), its year and the two years before, as columns."""
+    day = F.current_date() if as_of is None else _col(as_of).cast("date")
+    year = F.year(day)
+    return [day.alias("as_of"), year.alias("year"), (year - 1).alias("prior_year"), (year - 2).alias("two_years_back")]

@@ -149,3 +149,32 @@ def test_unseen_level_encodes_as_zeros(spark):
     df = df.withColumn("market_band", F.lit(None).cast("string")).withColumn("adjustment_band", F.lit("0.2-3"))
     enc = df.select(models.model.encode_levels(models.GROUPS)).first()[0]
     assert enc == [0, 0, 0, 0, 0, 1, 0, 1, 0, 0, 0, 0, 0, 0, 0]
+
+
+def test_annualize_hourly_grades_only(spark):
+    from crewlens.functions.columns import annualize
+
+    df = spark.createDataFrame([(1, 20.0, "Hourly 3"), (2, 50000.0, "Salaried 1"), (3, 30.0, None)], "i int, r double, g string")
+    got = [r["a"] for r in df.select("i", annualize("r", "g").alias("a")).orderBy("i").collect()]
+    assert got == [5600.0, 50000.0, 30.0]
+
+
+def test_reference_years(spark):
+    from crewlens.functions.columns import reference_years
+
+    row = spark.range(1).select(*reference_years(F.lit("2025-03-08"))).first()
+    assert (str(row["as_of"]), row["year"], row["prior_year"], row["two_years_back"]) == ("2025-03-08", 2025, 2024, 2023)
+
+
+def test_auto_histogram_bin_count_and_totals(spark):
+    import numpy as np
+
+    from crewlens.operators.profiling import auto_bin_count, histogram
+
+    values = [float(x) for x in np.random.default_rng(3).normal(size=2000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    want = len(np.histogram_bin_edges(values, bins="auto")) - 1
+    got = auto_bin_count(df, F.col("v"))
+    assert abs(got - want) <= 1
+    hist = histogram(df, F.col("v"), "auto").collect()
+    assert len(hist) == got and sum(r["n"] for r in hist) == len(values)
