@@ -5,9 +5,10 @@ handed to a micro-batch, so a restarted query neither loads a file twice nor
 skips one.  Each micro-batch is parsed and typed exactly like the batch load
 and written with ``write_headcount``, which replaces the (report date, file)
 partitions it touches: if a batch is retried after a failure its rows
-replace themselves instead of doubling.  Loaded files are moved to an archive
-folder outside the landing pattern (best effort; the checkpoint is the
-guarantee).  Input files are never modified.
+replace themselves instead of doubling.  Loaded files are moved, unchanged,
+to an archive folder outside the landing pattern once their batches are
+committed (best effort; the checkpoint is the guarantee that no file loads
+twice).  File contents are never modified.
 """
 
 from __future__ import annotations
@@ -22,13 +23,17 @@ from crewlens.sources import exports, writers
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _load_batch(table_dir: str):
+def _load_batch(table_dir: str, report_dir: str | None, loaded: list[str]):
     def load(batch: DataFrame, batch_id: int) -> None:
+        # one path per file of the batch (not its content): kept to archive the files later
+        loaded.extend(r["path"] for r in batch.select("path").collect())
         files = batch.select(
             F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"
         )
         parsed = exports.parse_exports(files).persist()
         rows = exports.typed_records(parsed, F.lit(exports.load_time()))
+        if report_dir is not None:
+            exports.write_load_report(parsed, report_dir, f"batch-{batch_id:08d}")
         exports.write_headcount(rows, table_dir)
         parsed.unpersist()
 
@@ -42,6 +47,7 @@ def ingest_stream(
     checkpoint_dir: str,
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
+    report_dir: str | None = None,
 ):
     """Load every export waiting in ``landing_dir`` that this checkpoint has not seen, then stop.
 
@@ -56,16 +62,45 @@ def ingest_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(f"{landing_dir.rstrip('/')}/*.csv")
+    loaded: list[str] = []
     query = (
-        stream.writeStream.foreachBatch(_load_batch(table_dir))
+        stream.writeStream.foreachBatch(_load_batch(table_dir, report_dir, loaded))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    if archive_dir:
+        archive_files(spark, loaded, archive_dir)
     return query
 
 
+def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> int:
+    """Move loaded files into ``archive_dir`` once their batches are committed (best effort).
+
+    The file source archives a batch's files only when the next batch
+    commits, so the files of a run's last batch are moved here.  A file that
+    is already gone (moved by the source itself) is skipped.  Returns the
+    number of files moved.
+    """
+    if not paths:
+        return 0
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(archive_dir)
+    fs = target.getFileSystem(conf)
+    fs.mkdirs(target)
+    moved = 0
+    for path in paths:
+        src = jvm.org.apache.hadoop.fs.Path(path)
+        try:
+            if fs.exists(src) and fs.rename(src, jvm.org.apache.hadoop.fs.Path(target, src.getName())):
+                moved += 1
+        except Exception:
+            continue
+    return moved
+
+
 def refresh_weekly_headcount(
     spark: SparkSession,
     landing_dir: str,
@@ -76,6 +111,7 @@ def refresh_weekly_headcount(
     checkpoint_dir: str,
     archive_dir: str | None = None,
     run_date=None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """The weekly chain: load new exports, rebuild the weekly report, replace its output.
 
@@ -84,7 +120,7 @@ def refresh_weekly_headcount(
     """
     from crewlens.plans.headcount import weekly_headcount
 
-    ingest_stream(spark, landing_dir, headcount_dir, checkpoint_dir, archive_dir)
+    ingest_stream(spark, landing_dir, headcount_dir, checkpoint_dir, archive_dir, report_dir=report_dir)
     headcount = exports.read_headcount(spark, headcount_dir)
     report = weekly_headcount(headcount, timecards, calendar, run_date)
     writers.overwrite_table(report, output_dir)
