@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.bins import (
-    ADJUSTMENT_BINS,
     AGE_BINS,
     BASE_PAY_BINS,
     HOURS_BINS,

@@ -34,7 +34,6 @@ from crewlens.sources.tables import Tables
 RANKS = tuple(range(5))
 SCENARIOS = (1, 2, 3)
 BACKTEST_SINCE = "2022-02-01"
-ATTACH_COLUMNS = ["cohort", "employee_id", "management_board", "p_leave", "rank"]
 
 
 def risk_order(df: DataFrame, score: str = "p_leave") -> list[Column]:
