@@ -68,8 +68,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def _version_number(name: str) -> int:
+    try:
+        return int(name[2:])
+    except ValueError:
+        return -1
+
+
 def _committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    names = sorted(n for n in list_children(spark, table_dir) if n.startswith("v="))
+    names = sorted((n for n in list_children(spark, table_dir) if n.startswith("v=")), key=_version_number)
     return [n for n in names if path_exists(spark, f"{table_dir}/{n}/_SUCCESS")]
 
 
@@ -81,7 +88,7 @@ def publish_version(df: DataFrame, table_dir: str) -> str:
     """
     spark = df.sparkSession
     existing = [n for n in list_children(spark, table_dir) if n.startswith("v=")]
-    stamp = max([time.time_ns()] + [int(n[2:]) + 1 for n in existing])
+    stamp = max([time.time_ns()] + [_version_number(n) + 1 for n in existing])
     path = f"{table_dir}/v={stamp:020d}"
     df.write.mode("errorifexists").parquet(path)
     return path

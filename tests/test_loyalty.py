@@ -61,3 +61,17 @@ def test_award_points_count_each_matching_scan(spark):
     got = loyalty.loyalty_awards(txns, scans, ids, cards, "2025-02-22")
     rows = sorted((r["trans_date_time"], r["points_award"], r["workday_id"]) for r in got.collect())
     assert rows == [("2025-02-15 11:00:00", 5, 7), ("2025-02-22 10:00:00", 200, 7)]
+
+
+def test_readers_never_see_an_uncommitted_version(spark, scratch):
+    from crewlens.sources import writers
+
+    target = os.path.join(scratch, "table")
+    writers.publish_version(spark.createDataFrame([(1,)], "x long"), target)
+    # a later version whose write never committed (no _SUCCESS marker), made up for the test
+    broken = os.path.join(target, "v=99999999999999999999")
+    spark.createDataFrame([(2,), (3,)], "x long").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert [r["x"] for r in writers.read_current(spark, target).collect()] == [1]
+    writers.publish_version(spark.createDataFrame([(4,)], "x long"), target)
+    assert [r["x"] for r in writers.read_current(spark, target).collect()] == [4]

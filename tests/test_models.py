@@ -128,3 +128,42 @@ def test_validation_report_matches_newton_fit(spark, data_root):
     got = models.attrition_model_validation(cohort).first()
     assert got["tn"] + got["fp"] + got["fn"] + got["tp"] == len(held)
     assert got["accuracy"] == pytest.approx((pred == y).mean(), abs=2 / max(len(held), 1))
+
+
+def test_woe_model_matches_newton_on_its_sample(spark, data_root):
+    from crewlens.operators import woe as woe_ops
+
+    cohort = load_cohort(spark, os.path.join(data_root, "sf0.01"))
+    enc = models.one_hot_cohort(cohort)
+    long = woe_ops.long_levels(enc, [("market_band", F.col("market_band")), ("adjustment_band", F.col("adjustment_band"))], "terminated")
+    table = {(r["feature"], r["level"]): r["woe"] for r in woe_ops.woe_table(long, "terminated").collect()}
+    rows = []
+    for r in enc.select("employee_id", "terminated", "market_band", "adjustment_band").distinct().collect():
+        m, a = table.get(("market_band", r["market_band"])), table.get(("adjustment_band", r["adjustment_band"]))
+        if m is not None and a is not None and np.isfinite(m) and np.isfinite(a):
+            rows.append((r["employee_id"], r["terminated"], m, a))
+    # the same seeded choice: the three smallest hashes of each class
+    hashed = spark.createDataFrame(rows, "employee_id long, terminated int, m double, a double").select(
+        "*", model.unit_hash(F.col("employee_id"), models.DEFAULT_SEED).alias("h")).collect()
+    picked = []
+    for cls in (0, 1):
+        members = sorted((r for r in hashed if r["terminated"] == cls), key=lambda r: (r["h"], r["employee_id"], r["m"], r["a"]))
+        picked += members[:3]
+    beta = newton_logistic(np.array([[r["m"], r["a"]] for r in picked]), np.array([r["terminated"] for r in picked], float))
+    got = {r["feature"]: r["coefficient"] for r in models.woe_model(cohort).collect()}
+    assert got["intercept"] == pytest.approx(beta[0], abs=1e-6)
+    assert got["market_band_woe"] == pytest.approx(beta[1], abs=1e-6)
+    assert got["adjustment_band_woe"] == pytest.approx(beta[2], abs=1e-6)
+
+
+def test_later_cohort_scores_match_newton_fit(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    cohort = load_cohort(spark, base)
+    rows = model.hash_split(models.one_hot_cohort(cohort), "employee_id", models.SPLIT_FRACTIONS, models.DEFAULT_SEED)
+    train = rows.where("split = 'train'").select("encoded", "terminated").collect()
+    beta = newton_logistic(np.array([r["encoded"] for r in train], float), np.array([r["terminated"] for r in train], float))
+    june = models.june_encoded(spark.read.parquet(f"{base}/pay_review_current.parquet")).select("employee_id", "encoded").collect()
+    want = {r["employee_id"]: 1 / (1 + np.exp(-(beta[0] + np.dot(beta[1:], r["encoded"])))) for r in june}
+    got = {r["employee_id"]: r["p_leave"] for r in models.score_later_cohort(cohort, spark.read.parquet(f"{base}/pay_review_current.parquet")).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-6
