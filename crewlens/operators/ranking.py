@@ -8,6 +8,11 @@ partition's offset is the row count of the partitions before it.  The numbered
 rows are checkpointed once, so the counts and the rows come from the same
 materialised partitioning even if a stage is recomputed after an executor
 loss.  Only one small row per partition is broadcast.
+
+Rows equal in every column cannot be told apart by any sort key, so for
+positions they are first merged into one row with a copy count (on the map
+side), numbered with weights, and expanded again afterwards; a row repeated
+millions of times is expanded in chunks over many tasks.
 """
 
 from __future__ import annotations
@@ -33,39 +38,75 @@ def global_positions(
 ) -> DataFrame:
     """Add the 0-based position of each row in ``order`` (within each group).
 
-    ``order`` must be a total order (end it with a unique key) for the result
-    to be reproducible.  With ``group_cols`` positions restart at 0 in every
-    group, and ``count_col`` (if given) holds the group's row count.
+    ``order`` should end in a unique key so positions are reproducible; rows
+    equal in every column are interchangeable and take consecutive positions.
+    With ``group_cols`` positions restart at 0 in every group, and
+    ``count_col`` (if given) holds the group's row count.
+
+    Exact copies are merged first (map-side), so a row repeated very often
+    cannot pile up in one range partition; its copies are numbered by
+    arithmetic and expanded again in chunks spread over many tasks.
     """
+    cols = list(df.columns)
+    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out = _number_partitions(ranged, checkpoint)
+    ranged = collapsed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out, most_copies = _number_partitions(ranged, checkpoint, weight="_copies")
 
     if group_cols:
         starts = out.groupBy(*group_cols).agg(
-            F.min("_global").alias("_start"), F.count(F.lit(1)).alias("_group_n")
-        )
-        out = out.join(starts, list(group_cols), "inner").withColumn(
-            position_col, F.col("_global") - F.col("_start")
+            F.min("_global").alias("_start"), F.sum("_copies").alias("_group_n")
         )
+        out = out.join(starts, list(group_cols), "inner").withColumn("_first", F.col("_global") - F.col("_start"))
+        out = _expand_copies(out, "_first", position_col, most_copies)
         if count_col:
             out = out.withColumn(count_col, F.col("_group_n"))
-        return out.drop("_total", "_global", "_start", "_group_n")
+        return out.select(*cols, position_col, *([count_col] if count_col else []))
 
-    out = out.withColumn(position_col, F.col("_global"))
+    out = _expand_copies(out, "_global", position_col, most_copies)
     if count_col:
         out = out.withColumn(count_col, F.col("_total"))
-    return out.drop("_total", "_global")
+    return out.select(*cols, position_col, *([count_col] if count_col else []))
+
+
+COPY_CHUNK = 1 << 20  # copies of one row expanded per generated chunk
+
+
+def _expand_copies(df: DataFrame, first: str, position_col: str, most_copies: int) -> DataFrame:
+    """One row per copy, numbered from ``first``.
+
+    When no row has more than ``COPY_CHUNK`` copies this is a narrow explode.
+    Otherwise copies are cut into chunks of at most ``COPY_CHUNK`` and the
+    chunks of heavily repeated rows are spread over tasks before the copies
+    are generated, so no task builds more than one chunk's array at a time.
+    """
+    if most_copies <= COPY_CHUNK:
+        rows = df.withColumn("_j", F.explode(F.sequence(F.lit(0), (F.col("_copies") - 1).cast("int"))))
+        return rows.withColumn(position_col, F.col(first) + F.col("_j").cast("long"))
+    chunks = F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("int"))
+    split = df.withColumn("_chunk", F.explode(chunks))
+    heavy = F.col("_copies") > F.lit(COPY_CHUNK)
+    split = split.repartition(F.when(heavy, F.xxhash64(F.col(first), F.col("_chunk"))).otherwise(F.spark_partition_id()))
+    size = F.least(F.lit(COPY_CHUNK), F.col("_copies") - F.col("_chunk") * F.lit(COPY_CHUNK))
+    rows = split.withColumn("_j", F.explode(F.sequence(F.lit(0), (size - 1).cast("int"))))
+    return rows.withColumn(
+        position_col, F.col(first) + F.col("_chunk").cast("long") * F.lit(COPY_CHUNK) + F.col("_j").cast("long")
+    )
 
 
 def row_ids(df: DataFrame, name: str = "row_id", start: int = 1, checkpoint: bool = True) -> DataFrame:
     """Number rows ``start .. start + n - 1`` in no particular order, without a global sort."""
-    out = _number_partitions(df, checkpoint)
+    out, _ = _number_partitions(df, checkpoint)
     return out.withColumn(name, F.col("_global") + F.lit(start)).drop("_total", "_global")
 
 
-def _number_partitions(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Add ``_global`` (0-based number in partition order) and ``_total`` (row count)."""
+def _number_partitions(df: DataFrame, checkpoint: bool, weight: str | None = None):
+    """Add ``_global`` (0-based number in partition order) and ``_total`` (row count).
+
+    With ``weight`` each row stands for that many rows: ``_global`` is then
+    the number of rows before it, counting weights.  Returns the frame and
+    the largest weight (1 without weights).
+    """
     tagged = df.withColumn("_row_tag", F.monotonically_increasing_id())
     if checkpoint:
         shared_dir(df.sparkSession)
@@ -74,9 +115,18 @@ def _number_partitions(df: DataFrame, checkpoint: bool) -> DataFrame:
     part = F.shiftright(F.col("_row_tag"), _LOCAL_BITS)
     local = F.col("_row_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     tagged = tagged.withColumn("_part", part).withColumn("_local", local)
+    heaviest = 1
+    if weight is not None:
+        heaviest = tagged.agg(F.max(weight)).first()[0] or 0
+        # rows (counting weights) before this one in its partition
+        earlier = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+        tagged = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+        size = F.sum(weight)
+    else:
+        size = F.count(F.lit(1))
 
     # one row per partition: how many rows it holds
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg(size.alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_part",
@@ -87,7 +137,7 @@ def _number_partitions(df: DataFrame, checkpoint: bool) -> DataFrame:
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
         "_global", F.col("_offset") + F.col("_local")
     )
-    return out.drop("_row_tag", "_part", "_local", "_offset")
+    return out.drop("_row_tag", "_part", "_local", "_offset"), heaviest
 
 
 def quantile_rank(

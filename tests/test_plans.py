@@ -70,3 +70,21 @@ def test_row_ids_are_one_to_n(spark):
     df = spark.range(0, 1000, 1, 7).withColumn("x", F.col("id") % 5)
     ids = sorted(r["row_id"] for r in row_ids(df).collect())
     assert ids == list(range(1, 1001))
+
+
+def test_positions_with_many_copies(spark, monkeypatch):
+    from crewlens.operators import ranking
+
+    # one row repeated far more often than any other; a small chunk size forces the spread path
+    monkeypatch.setattr(ranking, "COPY_CHUNK", 7)
+    rows = [(1, 0.5)] * 50 + [(2, 0.9), (3, 0.1), (3, 0.1), (4, 0.5)]
+    df = spark.createDataFrame(rows, "id long, s double").repartition(3)
+    got = ranking.global_positions(df, [F.desc("s"), F.asc("id")], count_col="n").collect()
+    assert len(got) == len(rows) and {r["n"] for r in got} == {len(rows)}
+    pos = sorted((r["position"], r["id"]) for r in got)
+    assert [p for p, _ in pos] == list(range(len(rows)))
+    assert [i for _, i in pos] == [2] + [1] * 50 + [4, 3, 3]
+    banded = ranking.quantile_rank(df, [F.desc("s"), F.asc("id")])
+    from collections import Counter
+    assert Counter(r["rank"] for r in banded.collect()) == Counter(
+        max(0, (5 * i + len(rows) - 2) // (len(rows) - 1) - 1) for i in range(len(rows)))
