@@ -115,29 +115,31 @@ def _number_partitions(df: DataFrame, checkpoint: bool, weight: str | None = Non
     part = F.shiftright(F.col("_row_tag"), _LOCAL_BITS)
     local = F.col("_row_tag").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     tagged = tagged.withColumn("_part", part).withColumn("_local", local)
-    heaviest = 1
     if weight is not None:
-        heaviest = tagged.agg(F.max(weight)).first()[0] or 0
+        size, heaviest = F.sum(weight), F.max(weight)
+    else:
+        size, heaviest = F.count(F.lit(1)), F.max(F.lit(1))
+
+    # one small row per partition (its row count): bounded by the partition count
+    counts = sorted(
+        (r["_part"], r["_n"], r["_max"])
+        for r in tagged.groupBy("_part").agg(size.alias("_n"), heaviest.alias("_max")).collect()
+    )
+    if weight is not None:
         # rows (counting weights) before this one in its partition
         earlier = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
         tagged = tagged.withColumn("_local", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
-        size = F.sum(weight)
-    else:
-        size = F.count(F.lit(1))
-
-    # one row per partition: how many rows it holds
-    counts = tagged.groupBy("_part").agg(size.alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    )
-    # one small row per partition, so the broadcast is bounded by the partition count
+    total = sum(n for _, n, _ in counts)
+    rows, running = [], 0
+    for part, n, _ in counts:
+        rows.append((part, running, total))
+        running += n
+    offsets = df.sparkSession.createDataFrame(rows, "_part long, _offset long, _total long")
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
         "_global", F.col("_offset") + F.col("_local")
     )
-    return out.drop("_row_tag", "_part", "_local", "_offset"), heaviest
+    most = max((m for _, _, m in counts), default=0) or 0
+    return out.drop("_row_tag", "_part", "_local", "_offset"), most
 
 
 def quantile_rank(
