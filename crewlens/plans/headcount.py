@@ -194,16 +194,18 @@ def weekly_headcount_backfill(
 def headcount_latest_load(headcount: DataFrame) -> DataFrame:
     """Per (employee, report date) keep only rows of the latest load, exact repeats removed.
 
-    The window and the de-duplication share one shuffle: equal rows always
-    share (employee, report date), so hashing on that pair serves both.
+    Exact repeats are merged first (combined on the map side, so even a row
+    repeated for a large share of the table shrinks to one before any
+    shuffle); the window then only sees distinct rows.
     """
     from pyspark.sql import Window
 
+    rows = headcount.distinct()
     w = Window.partitionBy("employee_id", "report_effective_date")
-    latest = headcount.withColumn("_last", F.max("rec_cre_tms").over(w)).where(
+    latest = rows.withColumn("_last", F.max("rec_cre_tms").over(w)).where(
         F.col("rec_cre_tms") == F.col("_last")
     )
-    return latest.drop("_last").distinct()
+    return latest.drop("_last")
 
 
 def load_audit(headcount: DataFrame) -> DataFrame:
