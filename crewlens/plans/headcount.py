@@ -15,6 +15,7 @@ shuffle.  The calendar does not grow with the data and is broadcast.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ def latest_report_date(headcount: DataFrame) -> dt.date | None:
     return headcount.agg(F.max("report_effective_date")).first()[0]
 
 
+def latest_partition_date(table: DataFrame, col: str = "report_effective_date") -> dt.date | None:
+    """The greatest value of a date partition column, read from the file listing alone.
+
+    Only for a table read as it is stored (no filters): when every file sits
+    under a ``col=yyyy-MM-dd`` folder the answer needs no data scan.  Returns
+    None when the table is not partitioned that way.
+    """
+    files = table.inputFiles()
+    pattern = re.compile(rf"/{re.escape(col)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
+    found = [pattern.search(f) for f in files]
+    if not files or not all(found):
+        return None
+    return max(dt.date.fromisoformat(m.group(1)) for m in found)
+
+
 def reporting_period(headcount: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row: the report week ending on the latest report date, with its fiscal year, week and period."""
     latest = headcount.agg(F.max("report_effective_date").alias("to_date"))
@@ -272,15 +288,22 @@ def run_reporting_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return reporting_period(t.headcount, t.fiscal_calendar)
 
 
+def stored_report_date(headcount: DataFrame) -> dt.date | None:
+    """Latest report date of a stored headcount table: from its folders when partitioned by date."""
+    found = latest_partition_date(headcount)
+    return found if found is not None else latest_report_date(headcount)
+
+
 def run_latest_timecard_category(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return latest_timecard_category(t.timecards, latest_report_date(t.headcount))
+    return latest_timecard_category(t.timecards, stored_report_date(t.headcount))
 
 
 def run_weekly_headcount(spark: SparkSession, base_dir: str, run_date=None, output: str | None = None) -> DataFrame:
     """Build the weekly report and replace the weekly output table with it."""
     t = Tables(spark, base_dir)
-    report = weekly_headcount(t.headcount, t.timecards, t.fiscal_calendar, run_date)
+    headcount = t.headcount
+    report = weekly_headcount(headcount, t.timecards, t.fiscal_calendar, run_date, stored_report_date(headcount))
     target = output or f"{job_dir(spark, 'weekly_headcount')}/report"
     writers.overwrite_table(report, target)
     return spark.read.parquet(target)

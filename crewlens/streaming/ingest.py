@@ -118,10 +118,10 @@ def refresh_weekly_headcount(
     A second run without new files loads nothing (the checkpoint knows every
     file) and rebuilds the same report.
     """
-    from crewlens.plans.headcount import weekly_headcount
+    from crewlens.plans.headcount import stored_report_date, weekly_headcount
 
     ingest_stream(spark, landing_dir, headcount_dir, checkpoint_dir, archive_dir, report_dir=report_dir)
     headcount = exports.read_headcount(spark, headcount_dir)
-    report = weekly_headcount(headcount, timecards, calendar, run_date)
+    report = weekly_headcount(headcount, timecards, calendar, run_date, stored_report_date(headcount))
     writers.overwrite_table(report, output_dir)
     return spark.read.parquet(output_dir)

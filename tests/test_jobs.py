@@ -46,3 +46,15 @@ def test_backfill_latest_week_equals_weekly_report(spark, data_root):
     report = headcount.weekly_headcount(t.headcount, t.timecards, t.fiscal_calendar)
     assert rows_of(week.toPandas()) == rows_of(report.toPandas())
     assert back.select("report_date").distinct().count() == t.headcount.select("report_effective_date").distinct().count()
+
+
+def test_latest_date_from_partition_folders(spark, data_root, scratch):
+    from crewlens.sources import exports
+
+    base = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, base)
+    assert headcount.latest_partition_date(t.headcount) is None
+    table = os.path.join(scratch, "hc")
+    exports.write_headcount(t.headcount, table)
+    stored = exports.read_headcount(spark, table)
+    assert headcount.latest_partition_date(stored) == headcount.latest_report_date(t.headcount)
