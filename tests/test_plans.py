@@ -88,3 +88,11 @@ def test_positions_with_many_copies(spark, monkeypatch):
     from collections import Counter
     assert Counter(r["rank"] for r in banded.collect()) == Counter(
         max(0, (5 * i + len(rows) - 2) // (len(rows) - 1) - 1) for i in range(len(rows)))
+
+
+@pytest.mark.parametrize("name", sorted(__import__("tests.test_against_sql", fromlist=["QUERIES"]).QUERIES))
+def test_sql_checked_queries_use_no_python_rows(spark, data_root, name):
+    from tests.test_against_sql import QUERIES
+
+    plan = _plan(QUERIES[name](spark, os.path.join(data_root, "sf0.01")))
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
