@@ -1,4 +1,7 @@
-"""Edge cases of the semantic decisions, on small rows built here."""
+"""Edge cases of the semantic decisions, on small rows built here.
+
+Every employee, card, path and pay figure in this file is made up for the test.
+"""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""General frame steps and file sources on small rows built here."""
+"""General frame steps and file sources on small rows built here (all made up for the test)."""
 
 import json
 import os

@@ -39,6 +39,7 @@ def test_award_refresh_replaces_and_is_idempotent(spark, data_root, scratch):
 
 
 def test_award_points_count_each_matching_scan(spark):
+    # made-up baskets, cards and identities for the test:
     # a 100-point basket with the award code scanned twice counts 200 points;
     # a basket 8 days old is outside the window, one 7 days old is inside
     txns = spark.createDataFrame(

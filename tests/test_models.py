@@ -91,6 +91,7 @@ def test_sample_per_class_exact_and_seeded(spark, data_root):
 
 
 def test_sample_per_class_takes_all_when_few(spark):
+    # made-up rows for the test
     df = spark.createDataFrame([(1, 1, "a"), (2, 1, "a"), (3, 0, "b"), (3, 0, "b")], "employee_id long, terminated int, x string")
     got = model.sample_per_class(df, "terminated", "employee_id", 3, 1).collect()
     assert sorted(r["employee_id"] for r in got) == [1, 2, 3]

@@ -1,4 +1,7 @@
-"""Plan properties: pushdown, no row-at-a-time Python, results independent of partitioning."""
+"""Plan properties: pushdown, no row-at-a-time Python, results independent of partitioning.
+
+Small frames built here are made up for the test.
+"""
 
 import contextlib
 import io
