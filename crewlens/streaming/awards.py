@@ -8,6 +8,10 @@ exactly-once together with the query's checkpoint.  The final table adds up
 the partials: scans and points are sums, and baskets are distinct basket ids
 across all partials, so the result does not depend on how rows were split
 into batches or in which order they arrived.
+
+No watermark is set: a watermark would drop scans that arrive after it,
+and every scan must count however late it comes.  The state that grows is
+one partial row per (date, code, basket) seen, written once per batch.
 """
 
 from __future__ import annotations

@@ -10,6 +10,10 @@ own folder).  The current table keeps, per employee, the rows of its newest
 batch.  Rows of one employee reach the state function in Arrow chunks, so
 even an id holding a large share of all punches is processed in bounded
 memory.
+
+No watermark or timeout is set: a late punch for an employee's latest date
+must still add its code, so state is kept per employee (bounded by the
+number of employees) rather than per time window.
 """
 
 from __future__ import annotations
