@@ -2,12 +2,14 @@
 
 Scans of the award codes are joined to their baskets (a stream-static join
 on the basket id).  Each micro-batch is reduced to partial sums per
-(transaction date, code, basket) and written to a state folder under its
-batch id; a retried batch overwrites its own folder, so the partials are
-exactly-once together with the query's checkpoint.  The final table adds up
-the partials: scans and points are sums, and baskets are distinct basket ids
-across all partials, so the result does not depend on how rows were split
-into batches or in which order they arrived.
+(transaction date, code, basket) and written to a state folder partitioned
+by (transaction date, batch id); a retried batch overwrites its own
+partitions, so the partials are exactly-once together with the query's
+checkpoint.  The activity table is then recomputed only for the dates the
+batch touched (reading just those date partitions of the state) and its
+date partitions are replaced: scans and points are sums, and baskets are
+distinct basket ids across all partials of the date, so the result does not
+depend on how rows were split into batches or in which order they arrived.
 
 No watermark is set: a watermark would drop scans that arrive after it,
 and every scan must count however late it comes.  The state that grows is
@@ -23,18 +25,39 @@ from crewlens.plans.loyalty import AWARD_CODES
 from crewlens.streaming.sources import parquet_stream
 
 
-def _write_partials(state_dir: str):
+def _aggregate(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("trans_dt", "scan_cd").agg(
+        F.sum("n_scans").cast("long").alias("n_scans"),
+        F.count_distinct("pos_trans_id").alias("n_baskets"),
+        F.sum("points").cast("long").alias("points"),
+    )
+
+
+def _update_tables(state_dir: str, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         partial = batch.groupBy("trans_dt", "scan_cd", "pos_trans_id").agg(
             F.count(F.lit(1)).alias("n_scans"), F.sum("bskt_earn_pnt_qty").alias("points")
-        )
+        ).persist()
         (
             partial.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("trans_dt", "batch_id")
             .parquet(state_dir)
         )
+        # dates this batch touched: at most one per day of history
+        days = [r["trans_dt"] for r in partial.select("trans_dt").distinct().collect()]
+        partial.unpersist()
+        if not days:
+            return
+        touched = spark.read.parquet(state_dir).where(F.col("trans_dt").isin(days))
+        (
+            _aggregate(touched).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("trans_dt")
+            .parquet(table_dir)
+        )
 
     return write
 
@@ -46,15 +69,21 @@ def run_award_stream(
     state_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
+    table_dir: str | None = None,
 ):
-    """Process every scan file not yet seen by this checkpoint, then stop."""
+    """Process every scan file not yet seen by this checkpoint, then stop.
+
+    Partials go to ``state_dir``; the activity table (default
+    ``state_dir + '_table'``) is refreshed for the dates each batch touched.
+    """
+    table_dir = table_dir or f"{state_dir.rstrip('/')}_table"
     schema = spark.read.parquet(scans_path).schema
     scans = parquet_stream(spark, scans_path, schema, max_files_per_trigger)
     awards = scans.where(F.col("scan_cd").isin(*AWARD_CODES)).select("pos_trans_id", "scan_cd")
     baskets = txns.select("pos_trans_id", "trans_dt", "bskt_earn_pnt_qty")
     joined = awards.join(baskets, "pos_trans_id", "inner")
     query = (
-        joined.writeStream.foreachBatch(_write_partials(state_dir))
+        joined.writeStream.foreachBatch(_update_tables(state_dir, table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -63,11 +92,8 @@ def run_award_stream(
     return query
 
 
-def award_points_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The final activity table from all committed partials."""
-    partials = spark.read.parquet(state_dir)
-    return partials.groupBy("trans_dt", "scan_cd").agg(
-        F.sum("n_scans").cast("long").alias("n_scans"),
-        F.count_distinct("pos_trans_id").alias("n_baskets"),
-        F.sum("points").cast("long").alias("points"),
-    )
+def award_points_table(spark: SparkSession, state_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The activity table kept up to date by the stream."""
+    table_dir = table_dir or f"{state_dir.rstrip('/')}_table"
+    schema = "n_scans long, n_baskets long, points long, scan_cd string, trans_dt date"
+    return spark.read.schema(schema).parquet(table_dir).select("trans_dt", "scan_cd", "n_scans", "n_baskets", "points")
