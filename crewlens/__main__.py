@@ -69,6 +69,16 @@ JOBS = {
     "score_later_cohort": models.run_score_later_cohort,
     "woe_model": models.run_woe_model,
     "attach_rank": compensation.run_attach_rank,
+    "board_profile": compensation.run_board_profile,
+    "profile_change": compensation.run_profile_change,
+    "scenario_bands": compensation.run_scenario_bands,
+    "adjustment_bands": compensation.run_adjustment_bands,
+    "scenario_means": compensation.run_scenario_means,
+    "compare_ranks": compensation.run_compare_ranks,
+    "adjustment_by_rank": compensation.run_adjustment_by_rank,
+    "rank_backtest": compensation.run_rank_backtest,
+    "unit_outcomes": compensation.run_unit_outcomes,
+    "active_risk": compensation.run_active_risk,
     "pay_quintiles": compensation.run_pay_quintiles,
     "pay_rank_summary": compensation.run_pay_rank_summary,
 }

@@ -304,3 +304,60 @@ def run_pay_quintiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_pay_rank_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return pay_rank_summary(pay_quintiles(Tables(spark, base_dir).pay_review_current))
+
+
+def model_ranked_cohorts(spark: SparkSession, base_dir: str, seed: int = models.DEFAULT_SEED):
+    """Both cohorts scored with the February model and ranked: (feb_ranked, june_ranked)."""
+    feb, june = model_scored_cohorts(spark, base_dir, seed)
+    return rank_by_risk(feb), rank_by_risk(june)
+
+
+def run_board_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, _ = model_scored_cohorts(spark, base_dir)
+    return board_profile(feb)
+
+
+def run_profile_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, june = model_scored_cohorts(spark, base_dir)
+    return profile_change(feb, rank_by_risk(june))
+
+
+def run_scenario_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, june = model_ranked_cohorts(spark, base_dir)
+    return scenario_bands(pairs(june, feb))
+
+
+def run_adjustment_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, june = model_ranked_cohorts(spark, base_dir)
+    return adjustment_bands(pairs(june, feb))
+
+
+def run_scenario_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, june = model_ranked_cohorts(spark, base_dir)
+    return scenario_means(pairs(june, feb))
+
+
+def run_compare_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, june = model_ranked_cohorts(spark, base_dir)
+    return compare_ranks(pairs(june, feb))
+
+
+def run_adjustment_by_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, _ = model_scored_cohorts(spark, base_dir)
+    return adjustment_by_rank(rank_by_risk(feb))
+
+
+def run_rank_backtest(spark: SparkSession, base_dir: str, since=BACKTEST_SINCE) -> DataFrame:
+    feb, _ = model_scored_cohorts(spark, base_dir)
+    return rank_backtest(rank_by_risk(feb), Tables(spark, base_dir).people, since)
+
+
+def run_unit_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    feb, _ = model_scored_cohorts(spark, base_dir)
+    return unit_outcomes(t.unit_rosters, t.people, rank_by_risk(feb))
+
+
+def run_active_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    feb, _ = model_scored_cohorts(spark, base_dir)
+    return active_risk(feb)

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from crewlens.plans import compensation, headcount
@@ -58,3 +59,25 @@ def test_latest_date_from_partition_folders(spark, data_root, scratch):
     exports.write_headcount(t.headcount, table)
     stored = exports.read_headcount(spark, table)
     assert headcount.latest_partition_date(stored) == headcount.latest_report_date(t.headcount)
+
+
+REPORT_COLUMNS = {
+    "board_profile": ["management_board", "n", "attrition", "mean_p_leave", "mean_rate", "mean_adjustment"],
+    "profile_change": ["management_board", "rank", "n", "mean_p_leave", "mean_rate", "prior_attrition",
+                       "prior_p_leave", "prior_rate", "score_change", "rate_change", "rate_change_pct"],
+    "scenario_bands": ["scenario", "management_board", "rank", "band", "n"],
+    "adjustment_bands": ["management_board", "rank", "band", "n", "mean_rate"],
+    "scenario_means": ["scenario", "management_board", "rank", "n", "mean_increase_pct"],
+    "compare_ranks": ["management_board", "february_rank", "june_rank", "n", "mean_june_rate", "mean_feb_adjustment"],
+    "adjustment_by_rank": ["rank", "terminated", "received_adjustment", "n", "mean_raise_pct", "min_raise_pct", "max_raise_pct"],
+    "rank_backtest": ["rank", "n_active", "n_leavers", "leaver_pct"],
+    "unit_outcomes": ["unit_code", "employee_id", "terminated", "p_leave", "rank"],
+    "active_risk": ["potential", "performance", "n", "mean_p_leave", "top_talent_share", "hipo_share", "hot_skill_share"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_COLUMNS))
+def test_model_scored_reports_have_report_columns(spark, data_root, name):
+    got = getattr(compensation, f"run_{name}")(spark, os.path.join(data_root, "sf0.01"))
+    assert got.columns == REPORT_COLUMNS[name]
+    assert got.count() > 0
