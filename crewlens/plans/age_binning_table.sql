@@ -34,6 +34,6 @@ tab AS (SELECT bin, n, CASE WHEN tot_n > 0 THEN n / tot_n END AS share, events,
         FROM pq)
 SELECT bin, n, share, events, non_events, event_rate, woe, iv, js FROM tab
 UNION ALL
-SELECT 'Totals', sum(n), CASE WHEN sum(n) > 0 THEN 1.0 END, sum(events), sum(non_events),
+SELECT 'Totals', sum(n)::BIGINT, CASE WHEN sum(n) > 0 THEN 1.0 END, sum(events)::BIGINT, sum(non_events)::BIGINT,
        CASE WHEN sum(n) > 0 THEN sum(events) / sum(n) END, NULL, sum(iv), sum(js)
 FROM tab
