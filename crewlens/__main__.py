@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crewlens.plans import attrition, compensation, headcount, loyalty, models, people
+from crewlens.plans import attrition, compensation, headcount, loyalty, models, people, talent
 
 JOBS = {
     "weekly_headcount": headcount.run_weekly_headcount,
@@ -23,6 +23,7 @@ JOBS = {
     "headcount_latest_load": headcount.run_headcount_latest_load,
     "load_audit": headcount.run_load_audit,
     "timecard_latest_stream": headcount.run_timecard_latest_stream,
+    "talent_metrics": talent.run_talent_metrics,
     "loyalty_awards": loyalty.run_loyalty_awards,
     "loyalty_awards_refresh": loyalty.run_loyalty_awards_refresh,
     "staff_card_matches": loyalty.run_staff_card_matches,
