@@ -105,3 +105,11 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(path)
+
+
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Create or replace a catalog table with the rows of ``df`` (Parquet, managed by the catalog)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)

@@ -76,3 +76,11 @@ def test_readers_never_see_an_uncommitted_version(spark, scratch):
     assert [r["x"] for r in writers.read_current(spark, target).collect()] == [1]
     writers.publish_version(spark.createDataFrame([(4,)], "x long"), target)
     assert [r["x"] for r in writers.read_current(spark, target).collect()] == [4]
+
+
+def test_replace_catalog_table(spark):
+    from crewlens.sources import writers
+
+    writers.replace_table(spark.createDataFrame([(1,), (2,)], "x long"), "crewlens_replace_check")
+    writers.replace_table(spark.createDataFrame([(3,)], "x long"), "crewlens_replace_check")
+    assert [r["x"] for r in spark.table("crewlens_replace_check").collect()] == [3]
