@@ -21,7 +21,12 @@ def spark():
     session = build_session(
         "local[8]",
         "crewlens-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
+        **{
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            # a fresh warehouse per test session, so managed tables never outlive it
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="crewlens-warehouse-", dir="/tmp"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
