@@ -41,6 +41,7 @@ def _update_tables(state_dir: str, table_dir: str):
         ).persist()
         (
             partial.withColumn("batch_id", F.lit(batch_id))
+            .hint("rebalance", "trans_dt")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trans_dt", "batch_id")
@@ -53,7 +54,7 @@ def _update_tables(state_dir: str, table_dir: str):
             return
         touched = spark.read.parquet(state_dir).where(F.col("trans_dt").isin(days))
         (
-            _aggregate(touched).write.mode("overwrite")
+            _aggregate(touched).hint("rebalance", "trans_dt").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("trans_dt")
             .parquet(table_dir)
