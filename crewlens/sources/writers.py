@@ -25,9 +25,15 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions that ``df`` has rows for."""
+    """Overwrite only the partitions that ``df`` has rows for.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    groups each partition's rows into few files and splits a partition that
+    holds a large share of the rows over several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
