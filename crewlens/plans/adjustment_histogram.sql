@@ -17,7 +17,13 @@ v AS (SELECT adjustment_diff * 100.0 AS v FROM cohort WHERE adjustment_diff IS N
 r0 AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
                  CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v),
 r AS (SELECT lo, hi, (hi - lo) / 10.0 AS w FROM r0),
-placed AS (SELECT least(floor((v - r.lo) / r.w), 9) AS bin FROM v CROSS JOIN r)
+g AS (SELECT v.v, r.lo, r.w, floor((v.v - r.lo) / r.w) AS b FROM v CROSS JOIN r),
+placed AS (
+  SELECT least(greatest(CASE WHEN v < lo + b * w THEN b - 1
+                             WHEN v >= lo + (b + 1) * w THEN b + 1
+                             ELSE b END, 0), 9) AS bin
+  FROM g
+)
 SELECT g.bin::INTEGER AS bin, r.lo + g.bin * r.w AS lower, r.lo + (g.bin + 1) * r.w AS upper,
        (SELECT count(*) FROM placed p WHERE p.bin = g.bin) AS n
 FROM range(10) g(bin) CROSS JOIN r
