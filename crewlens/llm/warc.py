@@ -185,7 +185,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads:
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
     splits = archives.where("bytes > 0").select("path", "bytes", start.alias("start")).select(
         "path", "start", F.least("bytes", F.col("start") + split_bytes).alias("end"))
-    return splits.repartition("path", "start").mapInArrow(partial(_read_batches, payloads=payloads), RECORDS)
+    # A fixed number of partitions: by size, adaptive execution would put these few bytes into one task.
+    return splits.repartition(max(1, splits.count()), "path", "start").mapInArrow(partial(_read_batches, payloads=payloads), RECORDS)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
