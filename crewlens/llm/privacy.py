@@ -130,14 +130,23 @@ def revealing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("doc_id").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
         .where(F.col("n_contexts") >= SUPPORT)
     )
+
+    def disclosure(n_term: str) -> Column:
+        carried = F.log(F.col("n_both") * F.lit(float(total)) / (F.col(n_term) * F.col("n_value")))
+        return carried / F.log(F.lit(float(total)) / F.col("n_value"))
+
+    # A term is in at least as many documents as the contexts show, which
+    # already rules out common words before the texts are searched.
+    near = contexts.select("doc_id", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_distinct("doc_id").alias("n_near"))
+    pairs = pairs.where(F.col("n_value") < total).join(near, "term").where(disclosure("n_near") >= GENERALISE_AT)
+    pairs = settle(pairs)
     candidates = broadcast_if_small(pairs.select("term").distinct())
     in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     terms = docs.select(F.explode(in_text).alias("term")).join(candidates, "term", "left_semi").groupBy("term").agg(
         F.count("*").alias("n_term"))
-    information = F.log(F.lit(float(total)) / F.col("n_value"))
-    carried = F.log(F.col("n_both") * F.lit(float(total)) / (F.col("n_term") * F.col("n_value")))
-    return pairs.join(terms, "term").where(information > 0).select(
-        "value", "term", (carried / information).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_AT)
+    return pairs.join(terms, "term").select("value", "term", disclosure("n_term").alias("disclosure")).where(
+        F.col("disclosure") >= GENERALISE_AT)
 
 
 def _any_of(terms: Column) -> Column:
