@@ -1,8 +1,7 @@
 """Near-duplicate embeddings through a robust-pruned proximity graph.
 
-Vectors go to the shards of their closest centres, where shards overlap: a
-vector close to the border between two centres joins both.  Each shard builds a
-flat graph.  Vectors enter in batches; a greedy beam search from the medoid
+Every vector joins the shards of its closest centres, so that shards overlap and
+close vectors on a border still meet.  Each shard builds a flat graph.  Vectors enter in batches; a greedy beam search from the medoid
 collects candidates, and robust pruning keeps those that no kept neighbour
 makes redundant.  The adjacency lists that a vector has in its shards are
 united, and every shard searches the united graph for its own vectors: a greedy
@@ -31,6 +30,7 @@ BEAM = 32
 ALPHA = 1.2
 SHARD_ROWS = 4_000  # vectors per centre, on average
 SAMPLE_ROWS = 20_000  # at most this many vectors fit the centres
+OVERLAP = 3  # shards that a vector joins
 BATCH = 512
 
 
@@ -53,19 +53,9 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def closest_shards(vectors: np.ndarray, centres: np.ndarray, reach: float) -> list[np.ndarray]:
-    """For each vector the shards it joins, its own (the closest centre) first.
-
-    Two vectors at most ``reach`` apart always share a shard: if they have
-    different centres, each is within ``reach`` of the plane between these.
-    """
-    likeness = vectors @ centres.T
-    own = likeness.argmax(axis=1)
-    between = np.linalg.norm(centres[:, None] - centres[None, :], axis=2)
-    gap = likeness[np.arange(len(own)), own][:, None] - likeness
-    joins = gap <= reach * between[own] + 1e-9
-    joins[np.arange(len(own)), own] = False
-    return [np.concatenate([[o], np.flatnonzero(row)]) for o, row in zip(own, joins, strict=True)]
+def closest_shards(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The OVERLAP closest centres of each vector, the closest (its own shard) first."""
+    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :OVERLAP]
 
 
 class Graph:
@@ -176,14 +166,13 @@ class Graph:
         return queries[row[keep]], at[keep]
 
 
-def _assign(frames, centres, reach: float):
+def _assign(frames, centres):
     for frame in frames:
         if len(frame):
-            shards = closest_shards(unit_rows(frame["vector"]), centres, reach)
-            sizes = [len(s) for s in shards]
-            out = frame.loc[frame.index.repeat(sizes)].reset_index(drop=True)
-            out["shard"] = np.concatenate(shards).astype(np.int32)
-            out["own"] = np.concatenate([np.arange(n) == 0 for n in sizes])
+            shards = closest_shards(unit_rows(frame["vector"]), centres)
+            out = frame.loc[frame.index.repeat(shards.shape[1])].reset_index(drop=True)
+            out["shard"] = shards.ravel().astype(np.int32)
+            out["own"] = np.tile(np.arange(shards.shape[1]) == 0, len(frame))
             yield out
 
 
@@ -262,8 +251,7 @@ def _links(distinct: DataFrame, least: float, shard_rows: int, sample_rows: int)
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").collect()
     centres = fit_centres(unit_rows([r["vector"] for r in sample]), min(len(sample), max(1, round(total / shard_rows))))
-    reach = float(np.sqrt(2 - 2 * least))
-    dealt = settle(distinct.mapInPandas(partial(_assign, centres=centres, reach=reach),
+    dealt = settle(distinct.mapInPandas(partial(_assign, centres=centres),
                                         "vector array<double>, vec_id long, copies long, shard int, own boolean"))
     lists = dealt.groupBy("shard").applyInPandas(_build_shard, "vec_id long, near array<long>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
