@@ -38,8 +38,9 @@ def woe_table(long: DataFrame, label: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("long").alias("events")
     ).withColumn("non_events", F.col("n") - F.col("events"))
     per_feature = Window.partitionBy("feature")
-    e_share = F.col("events") / F.sum("events").over(per_feature)
-    m_share = F.col("non_events") / F.sum("non_events").over(per_feature)
+    # NULL for a feature without events or without non-events
+    e_share = F.try_divide("events", F.sum("events").over(per_feature))
+    m_share = F.try_divide("non_events", F.sum("non_events").over(per_feature))
     woe = F.when((F.col("events") > 0) & (F.col("non_events") > 0), _ln_ratio(m_share, e_share))
     out = grouped.withColumn("woe", woe).withColumn("iv_part", (m_share - e_share) * F.col("woe"))
     return out.withColumn("feature_iv", F.sum("iv_part").over(per_feature))
@@ -64,8 +65,8 @@ def binning_table(df: DataFrame, bin_label: Column, label: str, missing: str = "
     everything = Window.partitionBy()
     rows, big_e, big_n = (F.sum("n").over(everything), F.sum("events").over(everything),
                           F.sum("non_events").over(everything))
-    p = F.col("events") / big_e
-    q = F.col("non_events") / big_n
+    p = F.try_divide("events", big_e)
+    q = F.try_divide("non_events", big_n)
     valid = (F.col("events") > 0) & (F.col("non_events") > 0) & (big_e > 0) & (big_n > 0)
     woe = F.when(valid, F.log(q / p))
     js = F.when(valid, F.lit(0.5) * (p * F.log(F.lit(2.0) * p / (p + q)) + q * F.log(F.lit(2.0) * q / (p + q))))
@@ -106,13 +107,13 @@ def binning_quality(long_with_order: DataFrame, label: str) -> DataFrame:
     per_feature = Window.partitionBy("feature")
     big_e, big_m = F.sum("e").over(per_feature), F.sum("m").over(per_feature)
     bins = bins.withColumn("tot_e", big_e).withColumn("tot_m", big_m).withColumn("rate", F.col("e") / F.col("n"))
-    p, q = F.col("e") / F.col("tot_e"), F.col("m") / F.col("tot_m")
+    p, q = F.try_divide("e", "tot_e"), F.try_divide("m", "tot_m")
     bins = bins.withColumn(
         "iv_part", F.when((F.col("e") > 0) & (F.col("m") > 0), (q - p) * F.log(q / p))
     )
     by_edge = per_feature.orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
     bins = bins.withColumn(
-        "ks_gap", F.abs(F.sum("e").over(by_edge) / F.col("tot_e") - F.sum("m").over(by_edge) / F.col("tot_m"))
+        "ks_gap", F.abs(F.try_divide(F.sum("e").over(by_edge), F.col("tot_e")) - F.try_divide(F.sum("m").over(by_edge), F.col("tot_m")))
     )
     # AUC over bins grouped by event rate
     rates = bins.groupBy("feature", "rate").agg(
@@ -121,7 +122,7 @@ def binning_quality(long_with_order: DataFrame, label: str) -> DataFrame:
     below = Window.partitionBy("feature").orderBy("rate").rowsBetween(Window.unboundedPreceding, -1)
     rates = rates.withColumn("m_below", F.coalesce(F.sum("m_r").over(below), F.lit(0)))
     auc = rates.groupBy("feature").agg(
-        F.sum(F.col("e_r") / F.col("tot_e") * (F.col("m_below") + F.lit(0.5) * F.col("m_r")) / F.col("tot_m")).alias("auc")
+        F.sum(F.try_divide("e_r", "tot_e") * F.try_divide(F.col("m_below") + F.lit(0.5) * F.col("m_r"), F.col("tot_m"))).alias("auc")
     )
     stats = bins.groupBy("feature").agg(
         F.sum("iv_part").alias("iv"), F.max("ks_gap").alias("ks"),

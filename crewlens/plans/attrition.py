@@ -98,6 +98,26 @@ def adjustment_outcome_counts(cohort: DataFrame) -> DataFrame:
     )
 
 
+def adjustment_by_grade(cohort: DataFrame) -> DataFrame:
+    """Leavers against stayers among those who received an adjustment: headcount and mean percentage per grade."""
+    rows = cohort.where((F.col("received_adjustment") == 1) & F.col("grade").isNotNull())
+    return rows.groupBy("grade", "terminated").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("adjustment_diff") * 100).alias("mean_adjustment_pct"))
+
+
+def by_level(cohort: DataFrame) -> DataFrame:
+    """Each row once for its ``performance`` and once for its ``potential``, as ``dimension`` and ``level``."""
+    levels = F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(name).cast("string").alias("level"))
+                       for name in ("performance", "potential")))
+    return cohort.withColumn("_level", F.explode(levels)).select("_level.*", "*").where(F.col("level").isNotNull())
+
+
+def adjustment_by_level(cohort: DataFrame) -> DataFrame:
+    """Headcount and mean pay adjustment per performance level and per potential level."""
+    return by_level(cohort).groupBy("dimension", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("adjustment_diff") * 100).alias("mean_adjustment_pct"))
+
+
 def attrition_rate_by_group(cohort: DataFrame) -> DataFrame:
     """Attrition and talent-flag shares per performance level and per potential level."""
     long = cohort.select(
@@ -260,6 +280,14 @@ def run_adjustment_outcome_counts(spark: SparkSession, base_dir: str) -> DataFra
     return adjustment_outcome_counts(load_cohort(spark, base_dir))
 
 
+def run_adjustment_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adjustment_by_grade(load_cohort(spark, base_dir))
+
+
+def run_adjustment_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adjustment_by_level(load_cohort(spark, base_dir))
+
+
 def run_attrition_rate_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
     return attrition_rate_by_group(load_cohort(spark, base_dir))
 

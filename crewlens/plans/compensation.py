@@ -25,7 +25,7 @@ from crewlens.functions.columns import quantile_band, ratio_pct, yes_flag
 from crewlens.operators import model
 from crewlens.operators.ranking import global_positions, quantile_rank
 from crewlens.plans import models
-from crewlens.plans.attrition import load_cohort
+from crewlens.plans.attrition import by_level, load_cohort
 from crewlens.plans.people import dedupe_people
 from crewlens.session import job_dir
 from crewlens.sources import writers
@@ -252,6 +252,24 @@ def active_risk(feb_scored: DataFrame) -> DataFrame:
     )
 
 
+def active_risk_by_level(feb_scored: DataFrame) -> DataFrame:
+    """Score, talent-flag shares and mean adjustment of active staff by potential alone and by performance alone."""
+    return by_level(feb_scored.where(F.col("terminated") == 0)).groupBy("dimension", "level").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("p_leave").alias("mean_p_leave"),
+        F.avg("top_talent_2021").alias("top_talent_share"),
+        F.avg("hipo_hiper").alias("hipo_share"),
+        F.avg("hot_skill").alias("hot_skill_share"),
+        F.avg(F.col("adjustment_diff") * 100).alias("mean_adjustment_pct"),
+    )
+
+
+def score_curve(feb_scored: DataFrame) -> DataFrame:
+    """Scores of active staff from highest to lowest with their position."""
+    scores = feb_scored.where(F.col("terminated") == 0).select("p_leave")
+    return global_positions(scores, [F.desc("p_leave")], position_col="position").select("position", "p_leave")
+
+
 def pay_quintiles(current: DataFrame) -> DataFrame:
     """June rows with a rate, in five position-based pay bands, highest pay first."""
     rows = current.where(F.col("current_annualized_rate").isNotNull()).select(

@@ -315,9 +315,12 @@ def run_weekly_headcount_backfill(
     """Rebuild every report week and replace only the report-date partitions computed."""
     t = Tables(spark, base_dir)
     report = weekly_headcount_backfill(t.headcount, t.timecards, t.fiscal_calendar, run_date)
-    target = output or f"{job_dir(spark, 'weekly_headcount_backfill')}/report"
+    target = output or f"{job_dir(spark, 'weekly_headcount_backfill', fresh=True)}/report"
     writers.replace_partitions(report, target, ["report_date"])
-    return spark.read.parquet(target).select("report_date", *WEEKLY_COLUMNS)
+    # an output folder may hold further dates from earlier runs
+    computed = t.headcount.select(F.col("report_effective_date").alias("report_date")).distinct()
+    stored = spark.read.parquet(target).select("report_date", *WEEKLY_COLUMNS)
+    return stored.join(F.broadcast(computed), "report_date", "left_semi")
 
 
 def run_headcount_latest_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -61,8 +61,13 @@ def weekly_presence(headcount: DataFrame) -> DataFrame:
 
 
 def segment_metrics(presence: DataFrame, segment: str) -> DataFrame:
-    """Metrics of one segment for every report week."""
-    rows = presence.where(F.col("segment") == F.lit(segment))
+    """Metrics of one segment, or of ``all`` of them together, for every report week."""
+    if segment == "all":
+        # an employee who changes segment neither joins nor leaves the company
+        rows = presence.groupBy("report_date", "employee_id").agg(
+            F.max("hire_date").alias("hire_date"), F.max("on_leave").alias("on_leave"), F.max("part_time").alias("part_time"))
+    else:
+        rows = presence.where(F.col("segment") == F.lit(segment))
     # the previous report week of each week; one row per report date, so the
     # ordered window runs over the short list of weeks, not over employee rows
     weeks = rows.select("report_date").distinct()
@@ -95,32 +100,15 @@ def segment_metrics(presence: DataFrame, segment: str) -> DataFrame:
     )
 
 
-def all_segments(spark: SparkSession, segment_tables: dict[str, str]) -> DataFrame:
-    """The ``all`` row per week from the stored segment tables (sums and headcount-weighted means)."""
-    parts = [spark.read.parquet(path) for path in segment_tables.values()]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("report_date").agg(
-        F.sum("headcount").alias("headcount"),
-        F.sum("on_leave").alias("on_leave"),
-        (F.sum(F.col("part_time_share") * F.col("headcount")) / F.sum("headcount")).alias("part_time_share"),
-        F.sum("new_hires").alias("new_hires"),
-        F.sum("joiners").alias("joiners"),
-        F.sum("leavers").alias("leavers"),
-        (F.sum(F.col("mean_tenure_years") * F.col("headcount")) / F.sum("headcount")).alias("mean_tenure_years"),
-    ).select(F.lit("all").alias("segment"), *METRIC_COLUMNS[1:])
-
-
 def talent_metrics_chain(spark: SparkSession, headcount: DataFrame, target_dir: str) -> DataFrame:
-    """Write dc, retail and sdm metrics in turn, then ``all`` from them; return the four tables."""
+    """Write dc, retail and sdm metrics in turn, then ``all``; return the four tables."""
     presence = weekly_presence(headcount).persist()
     paths = {}
     for segment in SEGMENTS:
         paths[segment] = f"{target_dir}/{segment}"
         writers.overwrite_table(segment_metrics(presence, segment), paths[segment])
+    writers.overwrite_table(segment_metrics(presence, "all"), f"{target_dir}/all")
     presence.unpersist()
-    writers.overwrite_table(all_segments(spark, paths), f"{target_dir}/all")
     tables = [spark.read.parquet(f"{target_dir}/{name}").select(*METRIC_COLUMNS) for name in (*SEGMENTS, "all")]
     out = tables[0]
     for t in tables[1:]:

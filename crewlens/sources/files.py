@@ -41,10 +41,14 @@ def schema_from_json(spark: SparkSession, path: str) -> T.StructType:
 
 
 def load_csv(spark: SparkSession, pattern: str, schema: T.StructType, fail_fast: bool = True) -> DataFrame:
-    """Typed load of many CSV files with one header line each; quoted line breaks allowed."""
+    """Typed load of many CSV files with one header line each; quoted line breaks allowed.
+
+    A header whose names are not those of ``schema``, in their order, is an error.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crewlens.sources.exports import whole_number
 from crewlens.sources.workbooks import scan_xlsx
 
 # HR master export: header text -> (column, type).
@@ -95,7 +96,7 @@ def _typed(c: F.Column, kind: str) -> F.Column:
     if kind == "date":
         return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_FORMATS])
     if kind in ("bigint", "int"):
-        return text.try_cast("decimal(38,10)").try_cast(kind)
+        return whole_number(text, kind)
     if kind == "double":
         return text.try_cast("double")
     return F.when(c != F.lit(""), c)

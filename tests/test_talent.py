@@ -33,6 +33,18 @@ def test_talent_metrics_match_pandas(spark, data_root, folder, scratch):
             else:
                 assert row["joiners"] == len(people[d] - people[dates[i - 1]])
                 assert row["leavers"] == len(people[dates[i - 1]] - people[d])
-    for d, block in got[got["segment"] != "all"].groupby("report_date"):
+    for d in got["report_date"].unique():
         total = got[(got["segment"] == "all") & (got["report_date"] == d)].iloc[0]
-        assert total["headcount"] == block["headcount"].sum()
+        assert total["headcount"] == rows.loc[rows["report_effective_date"] == d, "employee_id"].nunique()
+
+
+def test_all_segments_match_pandas(spark, sf_dir, scratch):
+    got = talent.run_talent_metrics(spark, sf_dir, target_dir=scratch).where("segment = 'all'").toPandas().set_index("report_date")
+    rows = headcount_latest_load(Tables(spark, sf_dir).headcount).toPandas()
+    rows = rows[rows["active_status"].str.strip().str.lower() == "yes"]
+    days = (pd.to_datetime(rows["report_effective_date"]) - pd.to_datetime(rows["hire_date"])).dt.days
+    tenure = (days / 365.25).groupby(rows["report_effective_date"]).mean()
+    part_time = (rows["time_type"].str.strip().str.lower() == "part time").groupby(rows["report_effective_date"]).mean()
+    for day in tenure.index:
+        assert abs(got.loc[day, "mean_tenure_years"] - tenure[day]) < 1e-9
+        assert abs(got.loc[day, "part_time_share"] - part_time[day]) < 1e-9
