@@ -312,14 +312,25 @@ def run_weekly_headcount(spark: SparkSession, base_dir: str, run_date=None, outp
 def run_weekly_headcount_backfill(
     spark: SparkSession, base_dir: str, run_date=None, output: str | None = None
 ) -> DataFrame:
-    """Rebuild every report week and replace only the report-date partitions computed."""
+    """Rebuild every report week and replace only the report-date partitions computed.
+
+    A date whose report has no rows ends up empty; dates that ``headcount`` does not hold stay as they are.
+    """
     t = Tables(spark, base_dir)
     report = weekly_headcount_backfill(t.headcount, t.timecards, t.fiscal_calendar, run_date)
     target = output or f"{job_dir(spark, 'weekly_headcount_backfill', fresh=True)}/report"
+    computed = t.headcount.select(F.col("report_effective_date").alias("report_date")).distinct()
+    if output and writers.path_exists(spark, target):
+        # the folder may hold rows of earlier runs for dates that have none now; one row per report week
+        report = report.persist()
+        emptied = computed.where("report_date is not null").join(report, "report_date", "left_anti").collect()
+        for (day,) in emptied:
+            writers.overwrite_table(report.drop("report_date").limit(0), f"{target}/report_date={day}")
     writers.replace_partitions(report, target, ["report_date"])
+    report.unpersist()
     # an output folder may hold further dates from earlier runs
-    computed = t.headcount.select(F.col("report_effective_date").alias("report_date")).distinct()
-    stored = spark.read.parquet(target).select("report_date", *WEEKLY_COLUMNS)
+    schema = report.select(*WEEKLY_COLUMNS, "report_date").schema
+    stored = spark.read.schema(schema).parquet(target).select("report_date", *WEEKLY_COLUMNS)
     return stored.join(F.broadcast(computed), "report_date", "left_semi")
 
 
@@ -343,8 +354,8 @@ def run_timecard_latest_stream(spark: SparkSession, base_dir: str, work_dir: str
     from crewlens.streaming.timecards import latest_timecards_table, run_timecard_stream
 
     work = work_dir or job_dir(spark, "timecard_latest", fresh=True)
-    run_timecard_stream(spark, f"{base_dir.rstrip('/')}/timecards.parquet", f"{work}/updates", f"{work}/checkpoint")
-    return latest_timecards_table(spark, f"{work}/updates")
+    run_timecard_stream(spark, f"{base_dir.rstrip('/')}/timecards.parquet", f"{work}/table", f"{work}/checkpoint")
+    return latest_timecards_table(spark, f"{work}/table")
 
 
 def weekly_category_counts(backfill: DataFrame) -> DataFrame:

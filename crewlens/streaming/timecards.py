@@ -1,97 +1,59 @@
 """Each employee's latest punched date and its department codes, kept current from a stream.
 
-State per employee (``applyInPandasWithState``, stored in the query's
-checkpoint): the greatest work date seen and the set of department codes on
-that date.  A late row for an older date changes nothing; a row for the
-current latest date adds its code; a row for a newer date replaces the set.
-Each micro-batch emits the new state of the employees it changed, and the
-sink appends those rows under the batch id (a retried batch overwrites its
-own folder).  The current table keeps, per employee, the rows of its newest
-batch.  Rows of one employee reach the state function in Arrow chunks, so
-even an id holding a large share of all punches is processed in bounded
-memory.
-
-No watermark or timeout is set: a late punch for an employee's latest date
-must still add its code, so state is kept per employee (bounded by the
-number of employees) rather than per time window.
+Each micro-batch is first reduced to its distinct (employee, date, code)
+rows, which combine before the shuffle: an id that holds a large share of all
+punches leaves only a few rows.  These are merged into the stored table, which
+keeps the rows of each employee's latest date.  A late row for an older date
+changes nothing, a row for the latest date adds its code, and a row for a
+newer date replaces the codes.  Merging a batch twice gives the same table, so
+a retried batch does no harm.
+
+Every batch publishes a new version of the table.  A read takes the newest one
+and never looks at earlier batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crewlens.functions.columns import path_category
+from crewlens.sources.writers import current_version, publish_version
 from crewlens.streaming.sources import parquet_stream
-from crewlens.workers import ship_with_tasks
 
-STATE_SCHEMA = "appl_dt date, codes array<int>, has_null boolean"
-OUTPUT_SCHEMA = "emple_id long, appl_dt date, category int"
+TABLE_SCHEMA = "emple_id long, appl_dt date, category int"
 
 
-def _latest_codes(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (emple_id,) = key
-    if state.exists:
-        latest, codes, has_null = state.get
-        codes = set(codes or [])
-    else:
-        latest, codes, has_null = None, set(), False
-    changed = False
-    for chunk in chunks:
-        if chunk.empty:
-            continue
-        top = chunk["appl_dt"].max()
-        on_top = chunk.loc[chunk["appl_dt"] == top, "category"]
-        new_codes = {int(c) for c in on_top.dropna()}
-        new_null = bool(on_top.isna().any())
-        if latest is None or top > latest:
-            latest, codes, has_null, changed = top, new_codes, new_null, True
-        elif top == latest:
-            before = (len(codes), has_null)
-            codes |= new_codes
-            has_null = has_null or new_null
-            changed = changed or (len(codes), has_null) != before
-    if not changed:
-        return
-    state.update((latest, sorted(codes), has_null))
-    cats = [*sorted(codes)] + ([None] if has_null else [])
-    yield pd.DataFrame({"emple_id": [emple_id] * len(cats), "appl_dt": [latest] * len(cats), "category": cats})
+def latest_codes(rows: DataFrame) -> DataFrame:
+    """The distinct codes of each employee's latest date; rows without an employee or a date are left out."""
+    known = rows.where("emple_id is not null and appl_dt is not null").select("emple_id", "appl_dt", "category").distinct()
+    latest = F.max("appl_dt").over(Window.partitionBy("emple_id"))
+    return known.withColumn("_latest", latest).where("appl_dt = _latest").drop("_latest")
 
 
-def _append_updates(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_dir)
-        )
+def _merge_into(table_dir: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        stored = latest_timecards_table(batch.sparkSession, table_dir)
+        publish_version(latest_codes(batch.distinct().unionByName(stored)), table_dir)
 
-    return write
+    return merge
 
 
 def run_timecard_stream(
     spark: SparkSession,
     timecards_path: str,
-    log_dir: str,
+    table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ):
-    """Process every timecard file not yet seen by this checkpoint, then stop."""
+    """Merge every timecard file not yet seen by this checkpoint into the table, then stop."""
     schema = spark.read.parquet(timecards_path).schema
     stream = parquet_stream(spark, timecards_path, schema, max_files_per_trigger)
-    coded = stream.select("emple_id", "appl_dt", path_category("bus_strc_path_desc").alias("category"))
-    updates = coded.groupBy("emple_id").applyInPandasWithState(
-        _latest_codes, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    coded = stream.select(
+        F.col("emple_id").cast("long").alias("emple_id"), "appl_dt", path_category("bus_strc_path_desc").alias("category")
     )
     query = (
-        updates.writeStream.foreachBatch(_append_updates(log_dir))
-        .outputMode("update")
+        coded.writeStream.foreachBatch(_merge_into(table_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -100,11 +62,7 @@ def run_timecard_stream(
     return query
 
 
-def latest_timecards_table(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Current rows: per employee, the state written by its newest batch."""
-    log = spark.read.parquet(log_dir)
-    newest = log.withColumn("_last", F.max("batch_id").over(Window.partitionBy("emple_id")))
-    return newest.where(F.col("batch_id") == F.col("_last")).select("emple_id", "appl_dt", "category").distinct()
-
-
-ship_with_tasks(__name__)
+def latest_timecards_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of the table; no rows before the first batch."""
+    path = current_version(spark, table_dir)
+    return spark.read.schema(TABLE_SCHEMA).parquet(path) if path else spark.createDataFrame([], TABLE_SCHEMA)

@@ -81,3 +81,22 @@ def test_model_scored_reports_have_report_columns(spark, data_root, name):
     got = getattr(compensation, f"run_{name}")(spark, os.path.join(data_root, "sf0.01"))
     assert got.columns == REPORT_COLUMNS[name]
     assert got.count() > 0
+
+
+def test_backfill_clears_weeks_without_staff_and_keeps_others(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.01")
+    base, output = os.path.join(scratch, "tables"), os.path.join(scratch, "report")
+    os.makedirs(base)
+    for name in ("timecards", "fiscal_calendar"):
+        os.symlink(f"{source}/{name}.parquet", f"{base}/{name}.parquet")
+    before = headcount.run_weekly_headcount_backfill(spark, source, output=output)
+    counts = {r["report_date"]: r["count"] for r in before.groupBy("report_date").count().collect()}
+    emptied, kept, *others = sorted(counts)
+    # the second run knows two weeks, and everybody of the first one works in store support
+    staff = Tables(spark, source).headcount.where(F.col("report_effective_date").isin(emptied, kept))
+    support = F.when(F.col("report_effective_date") == F.lit(emptied), "Yes").otherwise(F.col("store_support_colleague"))
+    staff.withColumn("store_support_colleague", support).write.parquet(f"{base}/headcount.parquet")
+    again = headcount.run_weekly_headcount_backfill(spark, base, output=output)
+    assert {r["report_date"]: r["count"] for r in again.groupBy("report_date").count().collect()} == {kept: counts[kept]}
+    stored = spark.read.parquet(output).groupBy("report_date").count().collect()
+    assert {r["report_date"]: r["count"] for r in stored} == {day: counts[day] for day in (kept, *others)}

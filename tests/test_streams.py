@@ -91,3 +91,26 @@ def test_timecard_state_rules(spark, scratch):
         run_timecard_stream(spark, landing, log, ckpt)
     got = {(r["emple_id"], str(r["appl_dt"]), r["category"]) for r in latest_timecards_table(spark, log).collect()}
     assert got == {(1, "2025-02-10", 4), (1, "2025-02-10", None), (2, "2025-02-03", 7)}
+
+
+def test_award_scans_may_arrive_before_their_baskets(spark, scratch):
+    # made-up scans and baskets: basket 2 becomes known after its scan, basket 1 is delivered twice
+    scans = spark.createDataFrame([(1, "19277"), (2, "19277"), (2, "1")], "pos_trans_id long, scan_cd string")
+    scans.coalesce(1).write.parquet(os.path.join(scratch, "scans"))
+    landing, state, ckpt = (os.path.join(scratch, d) for d in ("landing", "state", "ckpt"))
+    _feed([os.path.join(scratch, "scans")], landing)
+    known = [(1, 5)], [(1, 5), (2, 7)], [(1, 5), (2, 7), (1, 5)]
+    expected = (1, 1, 5), (2, 2, 12), (3, 2, 17)
+    for rows, want in zip(known, expected, strict=True):
+        txns = spark.createDataFrame(rows, "pos_trans_id long, bskt_earn_pnt_qty long").withColumn("trans_dt", F.to_date(F.lit("2025-02-10")))
+        run_award_stream(spark, landing, txns, state, ckpt)
+        assert [tuple(r)[2:] for r in award_points_table(spark, state).collect()] == [want]
+
+
+def test_award_stream_without_award_scans_is_empty(spark, scratch):
+    # made-up scan of another product
+    spark.createDataFrame([(1, "1")], "pos_trans_id long, scan_cd string").write.parquet(os.path.join(scratch, "scans"))
+    txns = spark.createDataFrame([], "pos_trans_id long, bskt_earn_pnt_qty long, trans_dt date")
+    state = os.path.join(scratch, "state")
+    run_award_stream(spark, os.path.join(scratch, "scans"), txns, state, os.path.join(scratch, "ckpt"))
+    assert award_points_table(spark, state).count() == 0
