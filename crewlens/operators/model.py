@@ -67,11 +67,11 @@ class Coefficients:
         return df.select("feature", "level", "coefficient", odds.alias("odds"), (odds / (F.lit(1.0) + odds)).alias("probability"))
 
 
-def require_two_classes(df: DataFrame, label: str) -> int:
-    """Row count of the training data; raises when all rows share one label."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(label).alias("k")).first()
-    if stats["n"] == 0 or stats["k"] < 2:
-        raise ValueError(f"training data needs both classes of {label!r}; got {stats['k']} over {stats['n']} rows")
+def require_two_classes(df: DataFrame, label: str, weight: str) -> int:
+    """Row count of the weighted training data; raises when all rows share one label."""
+    stats = df.agg(F.coalesce(F.sum(weight), F.lit(0.0)).alias("n"), F.count_distinct(label).alias("k")).first()
+    if stats["k"] < 2:
+        raise ValueError(f"training data needs both classes of {label!r}; got {stats['k']} over {stats['n']:.0f} rows")
     return int(stats["n"])
 
 
@@ -84,27 +84,36 @@ def fit_logistic(
     tol: float = 1e-12,
     max_iter: int = 1000,
 ) -> Coefficients:
-    """L2 logistic regression on an array<int|double> feature column (see module docstring)."""
-    data = df.select(
-        array_to_vector(F.col(features).cast("array<double>")).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    # every optimizer iteration is one pass over the training rows: keep them
-    # materialised instead of recomputing the cohort join each time
-    n = require_two_classes(data, "label")
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=1.0 / (C * n),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        tol=tol,
-        maxIter=max_iter,
-        family="binomial",
+    """L2 logistic regression on an array<int|double> feature column (see module docstring).
+
+    Rows with equal features and label become one row with their number as its
+    weight, so an optimizer step passes over the different inputs only.
+    Raises when the fit has not converged after ``max_iter`` steps.
+    """
+    inputs = df.select(F.col(features).cast("array<double>").alias("features"), F.col(label).cast("double").alias("label"))
+    data = (
+        inputs.groupBy("features", "label")
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .withColumn("features", array_to_vector("features"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
+        n = require_two_classes(data, "label", "weight")
+        lr = LogisticRegression(
+            featuresCol="features",
+            labelCol="label",
+            weightCol="weight",
+            regParam=1.0 / (C * n),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            tol=tol,
+            maxIter=max_iter,
+            family="binomial",
+        )
         model = lr.fit(data)
+        if model.summary.totalIterations >= max_iter:
+            raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
     finally:
         data.unpersist()
     return Coefficients(float(model.intercept), tuple(float(w) for w in model.coefficients), tuple(names))
