@@ -67,6 +67,9 @@ class Coefficients:
         return df.select("feature", "level", "coefficient", odds.alias("odds"), (odds / (F.lit(1.0) + odds)).alias("probability"))
 
 
+ROWS_PER_TASK = 100_000
+
+
 def require_two_classes(df: DataFrame, label: str, weight: str) -> int:
     """Row count of the weighted training data; raises when all rows share one label."""
     stats = df.agg(F.coalesce(F.sum(weight), F.lit(0.0)).alias("n"), F.count_distinct(label).alias("k")).first()
@@ -111,7 +114,8 @@ def fit_logistic(
             maxIter=max_iter,
             family="binomial",
         )
-        model = lr.fit(data)
+        # every optimizer step runs one task per partition, so few rows go into few partitions
+        model = lr.fit(data.coalesce(data.count() // ROWS_PER_TASK + 1))
         if model.summary.totalIterations >= max_iter:
             raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
     finally:
