@@ -5,10 +5,11 @@ handed to a micro-batch, so a restarted query neither loads a file twice nor
 skips one.  Each micro-batch is parsed and typed exactly like the batch load
 and written with ``write_headcount``, which replaces the (report date, file)
 partitions it touches: if a batch is retried after a failure its rows
-replace themselves instead of doubling.  Loaded files are moved, unchanged,
-to an archive folder outside the landing pattern once their batches are
-committed (best effort; the checkpoint is the guarantee that no file loads
-twice).  File contents are never modified.
+replace themselves instead of doubling.  Once the batches are committed,
+loaded files are moved, unchanged, to an archive folder, and files that lack
+a needed column to a folder of their own (best effort; the checkpoint is the
+guarantee that no file loads twice).  To load a mended file, deliver it under
+a new name.  File contents are never modified.
 """
 
 from __future__ import annotations
@@ -23,10 +24,8 @@ from crewlens.sources import exports, writers
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _load_batch(table_dir: str, report_dir: str | None, loaded: list[str]):
+def _load_batch(table_dir: str, report_dir: str | None, loaded: list[str], rejected: list[str]):
     def load(batch: DataFrame, batch_id: int) -> None:
-        # one path per file of the batch (not its content): kept to archive the files later
-        loaded.extend(r["path"] for r in batch.select("path").collect())
         files = batch.select(
             F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"
         )
@@ -35,6 +34,11 @@ def _load_batch(table_dir: str, report_dir: str | None, loaded: list[str]):
         if report_dir is not None:
             exports.write_load_report(parsed, report_dir, f"batch-{batch_id:08d}")
         exports.write_headcount(rows, table_dir)
+        incomplete = exports.header_check(parsed).where(F.size("missing") > 0)
+        names = {r["file_name"] for r in incomplete.select("file_name").collect()}
+        # one path per file of the batch (not its content): kept to move the files later
+        for row in batch.select("path").collect():
+            (rejected if row["path"].rsplit("/", 1)[-1] in names else loaded).append(row["path"])
         parsed.unpersist()
 
     return load
@@ -48,46 +52,46 @@ def ingest_stream(
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     report_dir: str | None = None,
+    rejected_dir: str | None = None,
 ):
     """Load every export waiting in ``landing_dir`` that this checkpoint has not seen, then stop.
 
     Runs with ``availableNow``: all files present at start are processed (in
     as many micro-batches as ``max_files_per_trigger`` asks for) and the call
-    returns.  Call it on a schedule, or swap the trigger for a
-    ``processingTime`` one to keep the query running.
+    returns.  Call it on a schedule.  Loaded files go to ``archive_dir``, and
+    files that lack a needed column to ``rejected_dir``; without these folders
+    they stay where they are.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(f"{landing_dir.rstrip('/')}/*.csv")
     loaded: list[str] = []
+    rejected: list[str] = []
     query = (
-        stream.writeStream.foreachBatch(_load_batch(table_dir, report_dir, loaded))
+        stream.writeStream.foreachBatch(_load_batch(table_dir, report_dir, loaded, rejected))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if archive_dir:
-        archive_files(spark, loaded, archive_dir)
+        move_files(spark, loaded, archive_dir)
+    if rejected_dir:
+        move_files(spark, rejected, rejected_dir)
     return query
 
 
-def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> int:
-    """Move loaded files into ``archive_dir`` once their batches are committed (best effort).
+def move_files(spark: SparkSession, paths: list[str], target_dir: str) -> int:
+    """Move files into ``target_dir`` (best effort) and return how many were moved.
 
-    The file source archives a batch's files only when the next batch
-    commits, so the files of a run's last batch are moved here.  A file that
-    is already gone (moved by the source itself) is skipped.  Returns the
-    number of files moved.
+    A file that is already gone, as after a retried batch, is skipped.
     """
     if not paths:
         return 0
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(archive_dir)
+    target = jvm.org.apache.hadoop.fs.Path(target_dir)
     fs = target.getFileSystem(conf)
     fs.mkdirs(target)
     moved = 0
@@ -112,6 +116,7 @@ def refresh_weekly_headcount(
     archive_dir: str | None = None,
     run_date=None,
     report_dir: str | None = None,
+    rejected_dir: str | None = None,
 ) -> DataFrame:
     """The weekly chain: load new exports, rebuild the weekly report, replace its output.
 
@@ -120,7 +125,7 @@ def refresh_weekly_headcount(
     """
     from crewlens.plans.headcount import stored_report_date, weekly_headcount
 
-    ingest_stream(spark, landing_dir, headcount_dir, checkpoint_dir, archive_dir, report_dir=report_dir)
+    ingest_stream(spark, landing_dir, headcount_dir, checkpoint_dir, archive_dir, report_dir=report_dir, rejected_dir=rejected_dir)
     headcount = exports.read_headcount(spark, headcount_dir)
     report = weekly_headcount(headcount, timecards, calendar, run_date, stored_report_date(headcount))
     writers.overwrite_table(report, output_dir)

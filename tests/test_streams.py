@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens.plans import headcount, loyalty, result_sql
+from crewlens.sources import exports
 from crewlens.streaming.awards import award_points_table, run_award_stream
+from crewlens.streaming.ingest import ingest_stream
 from crewlens.streaming.timecards import latest_timecards_table, run_timecard_stream
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -114,3 +116,20 @@ def test_award_stream_without_award_scans_is_empty(spark, scratch):
     state = os.path.join(scratch, "state")
     run_award_stream(spark, os.path.join(scratch, "scans"), txns, state, os.path.join(scratch, "ckpt"))
     assert award_points_table(spark, state).count() == 0
+
+
+@pytest.mark.parametrize("set_apart", [True, False])
+def test_incomplete_exports_are_not_archived_as_loaded(spark, scratch, set_apart):
+    # Made-up exports: one is complete, the other lacks the last column.
+    land, table, archive, rejected = (os.path.join(scratch, d) for d in ("landing", "headcount", "archive", "rejected"))
+    os.makedirs(land)
+    for name, columns in (("good.csv", exports.LOAD_COLUMNS), ("bad.csv", exports.LOAD_COLUMNS[:-1])):
+        values = ["7" if c == "employee_id" else "2024-01-05" if c in exports.DATE_COLUMNS else "x" for c in columns]
+        with open(os.path.join(land, name), "w") as file:
+            file.write("banner\n" * exports.BANNER_LINES + ",".join(columns) + "\n" + ",".join(values) + "\n")
+    for _ in range(2):  # the second run finds nothing new
+        ingest_stream(spark, land, table, os.path.join(scratch, "checkpoint"), archive, rejected_dir=rejected if set_apart else None)
+        assert [r["src_file_nm"] for r in exports.read_headcount(spark, table).collect()] == ["good.csv"]
+        csv_files = lambda folder: [f for f in os.listdir(folder) if f.endswith(".csv")]
+        assert csv_files(archive) == ["good.csv"]
+        assert csv_files(rejected if set_apart else land) == ["bad.csv"]
