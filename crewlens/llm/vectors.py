@@ -6,7 +6,13 @@ collects candidates, and robust pruning keeps those that no kept neighbour
 makes redundant.  The adjacency lists that a vector has in its shards are
 united, and every shard searches the united graph for its own vectors: a greedy
 search from the medoid, then an expansion over all neighbours that lie within
-the range.  Every link is verified in double precision.
+the range.
+
+A vector is at home in the shard of its closest centre.  Links are counted there:
+a vector is compared in double precision with all that are at home in the shards
+it joined, and then in every shard that a link leads to, until no link leads to a
+shard where the vector has not been.  So a group of close vectors may spread over
+any number of shards, and no table of all its pairs is needed.
 
 Equal vectors are indexed once and counted.
 """
@@ -171,6 +177,7 @@ def _assign(frames, centres):
         if len(frame):
             shards = closest_shards(unit_rows(frame["vector"]), centres)
             out = frame.loc[frame.index.repeat(shards.shape[1])].reset_index(drop=True)
+            out["joins"] = list(np.repeat(shards.astype(np.int32), shards.shape[1], axis=0))
             out["shard"] = shards.ravel().astype(np.int32)
             out["own"] = np.tile(np.arange(shards.shape[1]) == 0, len(frame))
             yield out
@@ -183,30 +190,55 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "near": [ids[line[line >= 0]].tolist() for line in graph.neighbours]})
 
 
-def _search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of the shard's own vectors: how many rows each has, and a spanning forest."""
-    rows = rows.sort_values("vec_id", ignore_index=True)
-    exact, ids = unit_rows(rows["vector"]), rows["vec_id"].to_numpy()
+def _graph_hits(rows: pd.DataFrame, exact: np.ndarray, least: float):
+    """Links of the shard's own vectors with all that joined it, found over the united lists."""
+    ids = rows["vec_id"].to_numpy()
     lists = [np.asarray(near, np.int64) for near in rows["near"]]
     place = [np.searchsorted(ids, near).clip(0, len(ids) - 1) for near in lists]
     inside = [p[ids[p] == near] for p, near in zip(place, lists, strict=True)]
     neighbours = np.full((len(ids), max(1, *map(len, inside)) if len(inside) > 1 else 1), -1, np.int32)
     for i, line in enumerate(inside):
         neighbours[i, : len(line)] = line
-    graph, labels = Graph(exact, neighbours), np.arange(len(ids))
-    copies, links = rows["copies"].to_numpy(np.int64), np.zeros(len(ids), np.int64)
-    own = np.flatnonzero(rows["own"].to_numpy())
+    graph, own = Graph(exact, neighbours), np.flatnonzero(rows["own"].to_numpy())
     for low in range(0, len(own), BATCH):
-        a, b = graph.within_range(own[low : low + BATCH], exact, least)
-        np.add.at(links, a, copies[b])
+        yield graph.within_range(own[low : low + BATCH], exact, least)
+
+
+def _search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between the vectors that ask in a shard and those at home there.
+
+    For each vector with links: how many rows it links with, a parent in a
+    spanning forest, and the shards that its links joined.
+    """
+    rows = rows.sort_values("vec_id", ignore_index=True)
+    exact, ids, copies = unit_rows(rows["vector"]), rows["vec_id"].to_numpy(), rows["copies"].to_numpy(np.int64)
+    joins = np.stack(rows["joins"].to_numpy())
+    shards, place = np.unique(joins, return_inverse=True)
+    place = place.reshape(joins.shape)
+    labels, links, leads = np.arange(len(ids)), np.zeros(len(ids), np.int64), np.zeros((len(ids), len(shards)), bool)
+
+    def follow(a: np.ndarray, b: np.ndarray) -> None:
+        nonlocal labels
         if len(a):
             labels = merge_labels(labels, a, b)
-    child = np.flatnonzero(labels != np.arange(len(ids)))
-    return pd.DataFrame({
-        "vec_id": np.concatenate([ids[own], ids[child]]),
-        "n_links": np.concatenate([links[own], np.full(len(child), -1)]),
-        "parent": np.concatenate([ids[own], ids[labels[child]]]),
-    })
+            for joined in place.T:
+                leads[a, joined[b]] = True
+                leads[b, joined[a]] = True
+
+    home, asking = np.flatnonzero(rows["own"].to_numpy()), np.flatnonzero(rows["asks"].to_numpy())
+    at_home = exact[home].T
+    for low in range(0, len(asking), BATCH):
+        a, b = np.nonzero(exact[asking[low : low + BATCH]] @ at_home >= least)
+        a, b = asking[low + a], home[b]
+        a, b = a[a != b], b[a != b]
+        np.add.at(links, a, copies[b])
+        follow(a, b)
+    if "near" in rows:
+        for a, b in _graph_hits(rows, exact, least):
+            follow(a, b)
+    linked = np.flatnonzero(leads.any(axis=1))
+    return pd.DataFrame({"vec_id": ids[linked], "n_links": links[linked], "parent": ids[labels[linked]],
+                         "leads": pd.Series([shards[leads[i]].tolist() for i in linked], dtype=object)})
 
 
 def near_vectors(table: DataFrame, least: float = 0.95, shard_rows: int = SHARD_ROWS,
@@ -238,9 +270,9 @@ def near_vectors(table: DataFrame, least: float = 0.95, shard_rows: int = SHARD_
     found = settle(found)
     forest = found.where("parent < vec_id").select(F.col("vec_id").alias("child"), "parent")
     components = connected_components(forest).withColumnRenamed("node", "vec_id")
-    counts = found.where("n_links >= 0").select("vec_id", "n_links")
-    named = settle(distinct.join(counts, "vec_id").join(components, "vec_id", "left").select(
-        "vector", (F.col("n_links") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))
+    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    named = settle(distinct.join(counts, "vec_id", "left").join(components, "vec_id", "left").select(
+        "vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")))
     linked = rows.withColumn("vector", F.when(F.col("usable"), F.col("vector"))).join(named, "vector", "left")
     component = F.coalesce("component_id", "vec_id")
     return linked.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
@@ -252,11 +284,23 @@ def _links(distinct: DataFrame, least: float, shard_rows: int, sample_rows: int)
     sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").collect()
     centres = fit_centres(unit_rows([r["vector"] for r in sample]), min(len(sample), max(1, round(total / shard_rows))))
     dealt = settle(distinct.mapInPandas(partial(_assign, centres=centres),
-                                        "vector array<double>, vec_id long, copies long, shard int, own boolean"))
+                                        "vector array<double>, vec_id long, copies long, joins array<int>, shard int, own boolean"))
     lists = dealt.groupBy("shard").applyInPandas(_build_shard, "vec_id long, near array<long>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    return dealt.join(settle(united), "vec_id").groupBy("shard").applyInPandas(
-        partial(_search_shard, least=least), "vec_id long, n_links long, parent long")
+    search = partial(_search_shard, least=least)
+    schema = "vec_id long, n_links long, parent long, leads array<int>"
+    found = settle(dealt.join(settle(united), "vec_id").withColumn("asks", F.lit(True)).groupBy("shard").applyInPandas(search, schema))
+    every, asked = found, dealt.select("vec_id", "shard")
+    at_home = dealt.where("own").withColumn("asks", F.lit(False))
+    while True:
+        leads = found.select("vec_id", F.explode("leads").alias("shard")).distinct()
+        fresh = settle(leads.join(asked, ["vec_id", "shard"], "left_anti"))
+        if fresh.isEmpty():
+            return every
+        asking = at_home.drop("shard").join(fresh, "vec_id").withColumns({"own": F.lit(False), "asks": F.lit(True)})
+        hosts = at_home.join(fresh.select("shard").distinct(), "shard", "left_semi")
+        found = settle(hosts.unionByName(asking).groupBy("shard").applyInPandas(search, schema))
+        every, asked = every.unionByName(found), asked.unionByName(fresh)
 
 
 def audit_recall(table: DataFrame, found: DataFrame, least: float = 0.95, every: int = 20) -> float:

@@ -52,3 +52,13 @@ def test_odd_vectors(spark):
     assert {i: g for i, g in got.items() if g[0]} == {1: (3, 1, True), 2: (3, 1, False), 3: (3, 1, False), 10: (3, 1, False)}
     assert all(got[i] == (0, i, True) for i in (4, 5, 6, 7, 8, 9, 11))
     assert vectors.near_vectors(df.where("false")).count() == 0
+
+
+def test_links_reach_all_shards_of_a_large_group(spark):
+    # 900 vectors, nearly all within range of each other, over about 15 shards.
+    rng = np.random.default_rng(5)
+    group = np.eye(24)[0] + rng.normal(size=(900, 24)) * 0.04
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([group, rng.normal(size=(100, 24))]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_vectors(df, shard_rows=60).collect()}
+    assert got == plain(rows)
