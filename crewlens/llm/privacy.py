@@ -1,7 +1,7 @@
 """Personal data in texts, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Hiding such a value is not enough when the words around it still point to it.
+Hiding such a value is not enough when other words of the text still point to it.
 So the corpus itself tells how much a term reveals of a value: with n(x) the
 number of documents that hold x, of N in all,
 
@@ -36,8 +36,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"[\p{L}\p{N}]{3,}"
-CONTEXT = 80  # characters on either side of a value whose terms are examined
-SUPPORT = 3  # different contexts that a term must share with a value
+SUPPORT = 3  # different texts that a term must share with a value
 GENERALISE_AT, REMOVE_AT = 0.75, 0.9
 
 
@@ -97,55 +96,49 @@ def find_values(docs: DataFrame) -> DataFrame:
     return located.withColumns({kind: F.filter(kind, _holds(test)) for kind, test in VALID.items()})
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """``doc_id``, the protected ``value`` and the ``terms`` near it, for each value of each document."""
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def _holders(found: DataFrame) -> DataFrame:
+    """``doc_id``, the protected ``values`` and the text without them (``rest``), for each document that holds any."""
     def named(kind: str) -> Callable[[Column], Column]:
         normal = F.lower if kind in ("email", "ip") else _digits
-        return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
-                                  F.concat(F.lit(f"{kind}:"), normal(s["value"])).alias("value"))
-
-    every = F.concat(*(F.transform(kind, named(kind)) for kind in PATTERNS))
-    spans = found.where(F.greatest(*(F.size(kind) for kind in PATTERNS)) > 0).select(
-        "doc_id", "text", F.explode(every).alias("span"))
-    first = F.greatest(F.col("span.start") - CONTEXT, F.lit(0))
-    before = F.substring("text", first + 1, F.col("span.start") - first)
-    after = F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT))
-    # A word cut by the edge of the context is no term.
-    before = F.when(first > 0, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before)
-    after = F.when(F.length(after) == CONTEXT, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
-    near = F.lower(F.concat_ws(" ", before, after))
-    return spans.select("doc_id", "span.value", F.xxhash64(near).alias("context"),
-                        F.array_distinct(F.regexp_extract_all(near, F.lit(TERM), F.lit(0))).alias("terms"))
-
-
-def revealing_terms(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+        return lambda s: F.concat(F.lit(f"{kind}:"), normal(s["value"]))
+
+    def blank(text: Column, span: Column) -> Column:
+        return F.overlay(text, F.repeat(F.lit(" "), span["end"] - span["start"]), span["start"] + 1)
+
+    values = F.array_distinct(F.concat(*(F.transform(kind, named(kind)) for kind in PATTERNS)))
+    return found.where(F.greatest(*(F.size(kind) for kind in PATTERNS)) > 0).select(
+        "doc_id", values.alias("values"), F.aggregate(F.concat(*PATTERNS), F.col("text"), blank).alias("rest"))
+
+
+def revealing_terms(docs: DataFrame, holders: DataFrame) -> DataFrame:
     """``value``, ``term`` and ``disclosure`` of terms that reach the lower threshold."""
-    total = docs.count()
-    values = contexts.groupBy("value").agg(F.count_distinct("doc_id").alias("n_value"),
-                                           F.count_distinct("context").alias("n_contexts"))
-    shared = contexts.join(values.where(F.col("n_contexts") >= SUPPORT), "value")
-    pairs = settle(
-        shared.select("value", "n_value", "doc_id", "context", F.explode("terms").alias("term"))
-        .groupBy("value", "n_value", "term")
-        .agg(F.count_distinct("doc_id").alias("n_both"), F.count_distinct("context").alias("n_contexts"))
-        .where(F.col("n_contexts") >= SUPPORT)
+    total = float(docs.count())
+    held = holders.select(F.explode("values").alias("value"), F.xxhash64("rest").alias("text_hash"))
+    values = broadcast_if_small(
+        held.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("text_hash").alias("n_texts"))
+        .where((F.col("n_texts") >= SUPPORT) & (F.col("n_value") < total)).select("value", "n_value"))
+
+    # As n(term, value) is at most n(value), a term in more documents than this stays below the threshold.
+    def most(n_value: Column) -> Column:
+        return F.pow(F.lit(total), 1 - GENERALISE_AT) * F.pow(n_value, GENERALISE_AT) * (1 + 1e-9)
+
+    largest = values.agg(F.coalesce(F.max("n_value"), F.lit(0))).first()[0]
+    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    terms = broadcast_if_small(terms.where(F.col("n_term").between(F.lit(SUPPORT), most(F.lit(largest)))))
+    pairs = (
+        holders.select(F.explode("values").alias("value"), "rest").join(values, "value")
+        .select("value", "n_value", F.xxhash64("rest").alias("text_hash"), F.explode(_terms(F.col("rest"))).alias("term"))
+        .join(terms, "term").where(F.col("n_term") <= most(F.col("n_value")))
+        .groupBy("value", "n_value", "term", "n_term")
+        .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
+        .where(F.col("n_texts") >= SUPPORT)
     )
-
-    def disclosure(n_term: str) -> Column:
-        carried = F.log(F.col("n_both") * F.lit(float(total)) / (F.col(n_term) * F.col("n_value")))
-        return carried / F.log(F.lit(float(total)) / F.col("n_value"))
-
-    # A term is in at least as many documents as the contexts show, which
-    # already rules out common words before the texts are searched.
-    near = contexts.select("doc_id", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count_distinct("doc_id").alias("n_near"))
-    pairs = pairs.where(F.col("n_value") < total).join(near, "term").where(disclosure("n_near") >= GENERALISE_AT)
-    pairs = settle(pairs)
-    candidates = broadcast_if_small(pairs.select("term").distinct())
-    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    terms = docs.select(F.explode(in_text).alias("term")).join(candidates, "term", "left_semi").groupBy("term").agg(
-        F.count("*").alias("n_term"))
-    return pairs.join(terms, "term").select("value", "term", disclosure("n_term").alias("disclosure")).where(
+    carried = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_value")))
+    return pairs.select("value", "term", (carried / F.log(total / F.col("n_value"))).alias("disclosure")).where(
         F.col("disclosure") >= GENERALISE_AT)
 
 
@@ -164,11 +157,11 @@ def find_private_spans(docs: DataFrame) -> DataFrame:
     share their revealing terms.  Documents without a value are left alone.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    contexts = settle(_contexts(find_values(docs)))
-    revealing = broadcast_if_small(revealing_terms(docs, contexts))
+    holders = settle(_holders(find_values(docs)))
+    revealing = broadcast_if_small(revealing_terms(docs, holders))
     removed = F.col("disclosure") >= REMOVE_AT
     by_doc = broadcast_if_small(
-        contexts.select("doc_id", "value").distinct().join(revealing, "value").groupBy("doc_id", "term")
+        holders.select("doc_id", F.explode("values").alias("value")).join(revealing, "value").groupBy("doc_id", "term")
         .agg(F.max("disclosure").alias("disclosure")).groupBy("doc_id")
         .agg(F.collect_set(F.when(removed, F.col("term"))).alias("remove"),
              F.collect_set(F.when(~removed, F.col("term"))).alias("generalise")))

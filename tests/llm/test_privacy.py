@@ -62,3 +62,13 @@ def test_revealing_terms_are_hidden(spark):
     texts = {r["doc_id"]: r["text"] for r in privacy.sanitise(df).collect()}
     assert "Quillmark" not in texts[1] and "[email]" in texts[1] and "of the depot" in texts[1]
     assert all(texts[i] == t for i, t in rows[4:])
+
+
+def test_terms_far_from_the_value_are_hidden(spark):
+    # The name at the top and the address at the bottom are made up.
+    rows = [(i, f"Quillmark writes {'the depot opens today ' * 20}{i} q@mail.example") for i in range(4)]
+    rows += [(i, f"{i} writes that the depot opens today") for i in range(4, 400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in privacy.sanitise(df).collect()}
+    assert all("Quillmark" not in texts[i] and " writes the depot opens" in texts[i] for i in range(4))
+    assert all(texts[i] == t for i, t in rows[4:])
