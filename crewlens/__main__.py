@@ -12,7 +12,20 @@ from __future__ import annotations
 import argparse
 import sys
 
-from crewlens.plans import attrition, compensation, headcount, loyalty, models, people, talent
+from crewlens.plans import (
+    attrition,
+    award_audit,
+    compensation,
+    headcount,
+    history,
+    labour,
+    loyalty,
+    models,
+    pay_equity,
+    people,
+    retention,
+    talent,
+)
 
 JOBS = {
     "weekly_headcount": headcount.run_weekly_headcount,
@@ -82,6 +95,19 @@ JOBS = {
     "active_risk": compensation.run_active_risk,
     "pay_quintiles": compensation.run_pay_quintiles,
     "pay_rank_summary": compensation.run_pay_rank_summary,
+    "assignment_history": history.run_assignment_history,
+    "headcount_corrections": history.run_headcount_corrections,
+    "source_conflicts": history.run_source_conflicts,
+    "labour_hours": labour.run_labour_hours,
+    "hours_against_schedule": labour.run_hours_against_schedule,
+    "tenure_survival": retention.run_tenure_survival,
+    "market_reference_check": retention.run_market_reference_check,
+    "driver_trends": retention.run_driver_trends,
+    "cohort_drift": retention.run_cohort_drift,
+    "award_eligibility": award_audit.run_award_eligibility,
+    "card_corrections": award_audit.run_card_corrections,
+    "loyalty_groups": award_audit.run_loyalty_groups,
+    "pay_gap": pay_equity.run_pay_gap,
 }
 
 

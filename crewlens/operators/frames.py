@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewlens.sources.exports import whole_number
+
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop columns, raising when one does not exist (``DataFrame.drop`` would ignore it)."""
@@ -54,14 +56,14 @@ def coerce_types(df: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, Da
 
     Returns the cast frame and a one-row-per-column report of how many
     non-NULL values failed.  Integer targets go through decimal, so ``'12.0'``
-    casts to 12 instead of failing.
+    casts to 12 instead of failing, while ``'12.5'`` counts as a failure.
     """
     present = {c: t for c, t in types.items() if c in df.columns}
     cast_cols = {}
     for c, t in present.items():
         src = F.col(c)
         if t in ("int", "bigint", "long", "smallint", "tinyint"):
-            cast_cols[c] = src.try_cast("decimal(38,10)").try_cast(t)
+            cast_cols[c] = whole_number(src, t)
         else:
             cast_cols[c] = src.try_cast(t)
     out = df.withColumns(cast_cols)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crewlens.sources.exports import whole_number
+from crewlens.sources.quoted_csv import QuotedCsv
 from crewlens.sources.workbooks import scan_xlsx
 
 # HR master export: header text -> (column, type).
@@ -102,17 +103,40 @@ def _typed(c: F.Column, kind: str) -> F.Column:
     return F.when(c != F.lit(""), c)
 
 
-def load_people_csv(spark: SparkSession, pattern: str) -> DataFrame:
-    """The HR master export(s) as the ``people`` table; headers absent from a file give NULL."""
-    raw = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("inferSchema", False).csv(pattern)
-    )
-    cols = []
-    for header, (name, kind) in PEOPLE_COLUMNS.items():
-        src = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
-        cols.append(_typed(src, kind).alias(name))
-    return raw.select(*cols)
+def read_people_fields(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``path`` and the text of every ``people`` column, matched by the header of its own file.
+
+    Files may hold the columns in any order; a column that a file lacks is NULL there.
+    """
+    table = QuotedCsv(spark, paths)
+    header = F.transform("header", lambda name: F.trim(F.replace(name, F.lit("\ufeff"), F.lit(""))))
+    # One small row per file: where it keeps each column, -1 if nowhere.
+    places = F.broadcast(table.files().select("path", header.alias("_h")).select("path", *[
+        (F.array_position("_h", title) - 1).cast("int").alias(f"_{name}") for title, (name, _) in PEOPLE_COLUMNS.items()]))
+    rows = table.records().join(places, "path")
+    text = lambda name: F.get("fields", F.col(f"_{name}"))
+    return rows.select("path", *[F.when(text(name) != "", text(name)).alias(name) for name, _ in PEOPLE_COLUMNS.values()])
+
+
+def unreadable_values(fields: DataFrame) -> DataFrame:
+    """Values per file and column that are filled in but cannot be read as the column's type (such as ``N/A``)."""
+    typed = [(name, kind) for name, kind in PEOPLE_COLUMNS.values() if kind != "string"]
+    counts = fields.groupBy("path").agg(*[
+        F.count_if(F.col(name).isNotNull() & _typed(F.col(name), kind).isNull()).alias(name) for name, kind in typed])
+    return counts.unpivot("path", [name for name, _ in typed], "column_name", "n_unreadable")
+
+
+def load_people_exports(spark: SparkSession, paths: str | list[str], report_dir: str | None = None) -> DataFrame:
+    """HR master exports as one ``people`` table, one row per record.
+
+    Empty fields and unreadable dates and numbers give NULL; other text stays
+    as it is.  With ``report_dir`` the number of unreadable values per file and
+    column is written there.
+    """
+    fields = read_people_fields(spark, paths)
+    if report_dir is not None:
+        unreadable_values(fields).write.mode("overwrite").parquet(report_dir)
+    return fields.select(*[_typed(F.col(name), kind).alias(name) for name, kind in PEOPLE_COLUMNS.values()])
 
 
 def _workbook(spark: SparkSession, pattern: str, mapping: dict) -> DataFrame:

@@ -26,10 +26,10 @@ def test_normalize_headers_and_collisions(spark):
 
 
 def test_coerce_types_counts_failures(spark):
-    df = spark.createDataFrame([("12.0", "2025-01-02"), ("x", "bad"), (None, None)], "id string, d string")
+    df = spark.createDataFrame([("12.0", "2025-01-02"), ("x", "bad"), ("12.5", None), (None, None)], "id string, d string")
     out, report = frames.coerce_types(df, {"id": "bigint", "d": "date", "absent": "int"})
-    assert [r["id"] for r in out.collect()] == [12, None, None]
-    assert {r["column_name"]: r["failures"] for r in report.collect()} == {"id": 1, "d": 1}
+    assert [r["id"] for r in out.collect()] == [12, None, None, None]
+    assert {r["column_name"]: r["failures"] for r in report.collect()} == {"id": 2, "d": 1}
 
 
 def test_exclude_value_keeps_missing(spark):

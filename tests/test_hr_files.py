@@ -18,13 +18,31 @@ def test_people_export_to_people_table(spark, scratch):
     with open(path, "w") as f:
         f.write(",".join(f'"{h}"' for h in headers) + "\n")
         f.write(",".join(f'"{row[h]}"' for h in headers) + "\n")
-    people = hr_files.load_people_csv(spark, path)
+    people = hr_files.load_people_exports(spark, path)
     assert people.columns == [name for name, _ in hr_files.PEOPLE_COLUMNS.values()]
     r = people.first()
     assert (r["id_win"], r["hire_date"], r["date_of_birth"]) == (101, dt.date(2019, 3, 4), dt.date(1990, 6, 30))
     assert (r["job_functions"], r["total_base_pay_amount"], r["scheduled_weekly_hours"], r["meal_flag"]) == ("Supply, Chain", 21.5, None, None)
 
 
+def test_columns_are_matched_by_header_in_each_file(spark, scratch):
+    titles = list(hr_files.PEOPLE_COLUMNS)
+    for name, order, winner in (("a.csv", titles, "7"), ("b.csv", titles[::-1], "8"), ("c.csv", ["Gender", "ID - Win"], "9")):
+        row = {"ID - Win": winner, "Gender": "Female", "Hire Date": "N/A" if winner == "8" else "2020-02-29",
+               "Scheduled Weekly Hours": "37,5", "Job Functions": ' two\nlines, "quoted" '}
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write(",".join(f'"{t}"' for t in order) + "\n")
+            f.write(",".join('"' + row.get(t, "").replace('"', '""') + '"' for t in order))
+    report = os.path.join(scratch, "report")
+    rows = {r["id_win"]: r for r in hr_files.load_people_exports(spark, scratch + "/*.csv", report).collect()}
+    assert {k: (r["gender"], r["hire_date"]) for k, r in rows.items()} == {
+        7: ("Female", dt.date(2020, 2, 29)), 8: ("Female", None), 9: ("Female", None)}
+    assert [rows[k]["job_functions"] for k in (7, 8, 9)] == [' two\nlines, "quoted" ', ' two\nlines, "quoted" ', None]
+    bad = {(r["path"][-5:], r["column_name"]): r["n_unreadable"] for r in spark.read.parquet(report).collect()}
+    assert {k: n for k, n in bad.items() if n} == {
+        ("a.csv", "scheduled_weekly_hours"): 1, ("b.csv", "scheduled_weekly_hours"): 1, ("b.csv", "hire_date"): 1}
+
+
 def test_prior_workbook_feeds_the_cohort(spark, scratch):
     headers = list(hr_files.PRIOR_COLUMNS)
     shared = headers + ["Hourly 3", "Yes"]
