@@ -33,7 +33,7 @@ from crewlens.sources.tables import read_table
 from crewlens.workers import ship_with_tasks
 
 SPACE_MARK = "▁"  # stands for a space in the pieces of the second vocabulary
-CHUNK_BYTES = 12 << 20  # text aligned at a time; a longer text is aligned by itself
+CHUNK_BYTES = 4 << 20  # text aligned at a time; a longer text is aligned by itself
 
 _between_words = re.compile(r"(?<=\S) (?=\S)").split
 
