@@ -39,7 +39,7 @@ from crewlens.workers import ship_with_tasks
 LONGEST = 4
 SCALE = 2_000_000
 TABLE_BITS = 1 << 26  # bits that mark open phrases, 8 MB for any corpus
-CHUNK_BYTES = 8 << 20  # text that a task counts at a time; a longer text is counted by itself
+CHUNK_BYTES = 4 << 20  # text that a task counts at a time; a longer text is counted by itself
 SEED = 42  # of Spark's xxhash64
 
 BORDER = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
