@@ -39,7 +39,8 @@ from crewlens.workers import ship_with_tasks
 LONGEST = 4
 SCALE = 2_000_000
 TABLE_BITS = 1 << 26  # bits that mark open phrases, 8 MB for any corpus
-CHUNK_BYTES = 4 << 20  # text that a task counts at a time; a longer text is counted by itself
+CHUNK_BYTES = 2 << 20  # text that a task counts at a time; a longer text is counted by itself
+ROWS = 500  # texts taken out of an Arrow batch at a time
 SEED = 42  # of Spark's xxhash64
 
 BORDER = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
@@ -101,19 +102,25 @@ def count_chunk(texts: list[bytes], lang: bytes, size: int, is_open: OpenPhrases
 def _count_batches(batches, size, shared):
     is_open = OpenPhrases(shared.value) if shared else None
     for batch in batches:
-        texts, langs = utf8(batch.column(1)), utf8(batch.column(0))
-        waiting: dict[bytes, list[bytes]] = {}
-        held: dict[bytes, int] = {}
-        for i, (lang, text) in enumerate(zip(langs, texts, strict=True)):
-            waiting.setdefault(lang, []).append(text)
-            held[lang] = held.get(lang, 0) + len(text)
-            due = list(waiting) if i == len(texts) - 1 else [lang] if held[lang] >= CHUNK_BYTES else []
-            for lang in due:
-                phrases, counts = count_chunk(waiting.pop(lang), lang, size, is_open)
-                held.pop(lang)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang.decode()] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                     pa.array(counts, pa.int64())], names=["lang", "phrase", "a"])
+        waiting: dict[str, list[bytes]] = {}
+        held: dict[str, int] = {}
+        for start in range(0, batch.num_rows, ROWS):
+            part = batch.slice(start, ROWS)
+            for lang, text in zip(part.column(0).to_pylist(), utf8(part.column(1)), strict=True):
+                waiting.setdefault(lang, []).append(text)
+                held[lang] = held.get(lang, 0) + len(text)
+                if held[lang] >= CHUNK_BYTES:
+                    yield _counted(waiting.pop(lang), lang, size, is_open)
+                    held.pop(lang)
+        for lang in list(waiting):
+            yield _counted(waiting.pop(lang), lang, size, is_open)
+
+
+def _counted(texts: list[bytes], lang: str, size: int, is_open: OpenPhrases | None) -> pa.RecordBatch:
+    phrases, counts = count_chunk(texts, lang.encode(), size, is_open)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
+        names=["lang", "phrase", "a"])
 
 
 def count_phrases(docs: DataFrame, size: int, open_phrases: DataFrame | None = None) -> DataFrame:
