@@ -78,6 +78,29 @@ def prebin_counts(
     )
 
 
+def bound_levels(counts: DataFrame, most: int) -> DataFrame:
+    """``counts`` with the levels of each categorical feature summed into about ``most`` groups at most.
+
+    Features with few levels keep them.  Otherwise levels with a fair share of
+    the rows stand alone, and the many small ones are grouped with those of a
+    similar event rate.  No level is dropped: ``levels`` lists a group's own.
+    """
+    is_level = (F.col("kind") == "categorical") & (F.col("prebin") >= 0)
+    rate = F.col("events") / F.col("n")
+    steps = [i / most for i in range(1, most)]
+    # one row per feature
+    shape = counts.where(is_level).groupBy("feature").agg(
+        F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_rows"), F.percentile_approx(rate, steps, 10000).alias("_cuts"))
+    alone = (F.col("_k") <= most) | (F.col("n") * most >= F.col("_rows"))
+    placed = counts.join(F.broadcast(shape), "feature", "left").withColumns({
+        "_alone": F.when(~is_level | alone, F.col("level")),
+        "_step": F.when(is_level & ~alone, F.size(F.filter("_cuts", lambda x: x <= rate))),
+    })
+    return placed.groupBy("feature", "kind", "prebin", "lo", "hi", "_alone", "_step").agg(
+        F.sum("n").alias("n"), F.sum("events").alias("events"), F.sort_array(F.collect_list("level")).alias("levels")
+    ).drop("_alone", "_step")
+
+
 def _iv_terms(e: float, m: float, big_e: float, big_m: float) -> tuple[float | None, float | None]:
     if e <= 0 or m <= 0 or big_e <= 0 or big_m <= 0:
         return None, None
@@ -156,7 +179,8 @@ def _merge_feature(min_share: float, max_bins: int, trend: str | None):
             present = present.sort_values("prebin")
         else:
             present["rate"] = present["events"] / present["n"]
-            present = present.sort_values(["rate", "level"])
+            present["first"] = [levels[0] for levels in present["levels"]]
+            present = present.sort_values(["rate", "first"])
         n = present["n"].astype(int).tolist()
         e = present["events"].astype(int).tolist()
         groups = best_grouping(n, e, min_share, max_bins, trend if kind == "numeric" else None)
@@ -174,7 +198,7 @@ def _merge_feature(min_share: float, max_bins: int, trend: str | None):
                 right = "inf" if pd.isna(hi) else f"{hi:g}"
                 label = f"[{left}, {right})"
             else:
-                label = "[" + ", ".join(sorted(str(x) for x in part["level"])) + "]"
+                label = "[" + ", ".join(sorted(str(x) for levels in part["levels"] for x in levels)) + "]"
             woe, iv = _iv_terms(re_, rn - re_, big_e, big_m)
             rows.append((feature, b, label, rn, re_, rn - re_, re_ / rn if rn else None, woe, iv))
         if len(missing):
@@ -197,9 +221,14 @@ def optimal_bins(
     min_bin_share: float = 0.05,
     max_bins: int = 10,
     monotonic: str | None = "auto",
+    max_levels: int = 40,
 ) -> DataFrame:
-    """Optimal bins per feature: one row per bin (and a ``Missing`` row where values are missing)."""
-    counts = prebin_counts(df, label, numeric, categorical, max_prebins)
+    """Optimal bins per feature: one row per bin (and a ``Missing`` row where values are missing).
+
+    The merge of a feature sees at most ``max_prebins`` numeric pre-bins, or
+    roughly twice ``max_levels`` groups of levels (see ``bound_levels``).
+    """
+    counts = bound_levels(prebin_counts(df, label, numeric, categorical, max_prebins), max_levels)
     return counts.groupBy("feature").applyInPandas(_merge_feature(min_bin_share, max_bins, monotonic), RESULT_SCHEMA)
 
 

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from crewlens.operators import optimal_binning
 from crewlens.operators.optimal_binning import best_grouping
 from crewlens.plans import attrition
 
@@ -82,3 +83,12 @@ def test_optimal_bins_cover_every_employee(spark, data_root):
         by_feature[r["feature"]] += r["n"]
     assert set(by_feature) == set(attrition.OPTIMAL_NUMERIC) | set(attrition.OPTIMAL_CATEGORICAL)
     assert all(v == total for v in by_feature.values())
+
+
+def test_thousands_of_levels_are_all_kept(spark):
+    rows = [(f"level {i:04d}", int(j < i % 5)) for i in range(2000) for j in range(4)] + [("large", i % 2) for i in range(3000)] + [(None, 1)]
+    df = spark.createDataFrame(rows, "c string, y int")
+    got = optimal_binning.optimal_bins(df, "y", [], ["c"]).orderBy("bin").collect()
+    named = [name for r in got if r["bin"] >= 0 for name in r["label"][1:-1].split(", ")]
+    assert sorted(named) == sorted({r[0] for r in rows if r[0]})
+    assert sum(r["n"] for r in got) == len(rows) and len(got) > 2
