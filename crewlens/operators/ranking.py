@@ -54,10 +54,12 @@ def global_positions(
     out, most_copies = _number_partitions(ranged, checkpoint, weight="_copies")
 
     if group_cols:
-        starts = out.groupBy(*group_cols).agg(
+        # NULL is a group like any other, so the keys are compared as one null-safe value.
+        group = F.struct(*group_cols)
+        starts = out.groupBy(group.alias("_group")).agg(
             F.min("_global").alias("_start"), F.sum("_copies").alias("_group_n")
         )
-        out = out.join(starts, list(group_cols), "inner").withColumn("_first", F.col("_global") - F.col("_start"))
+        out = out.join(starts, group.eqNullSafe(F.col("_group")), "inner").withColumn("_first", F.col("_global") - F.col("_start"))
         out = _expand_copies(out, "_first", position_col, most_copies)
         if count_col:
             out = out.withColumn(count_col, F.col("_group_n"))

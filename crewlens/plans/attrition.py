@@ -90,7 +90,8 @@ def attrition_summary(cohort: DataFrame) -> DataFrame:
 
 def adjustment_outcome_counts(cohort: DataFrame) -> DataFrame:
     """Rows per (received adjustment, left) pair, all four pairs present."""
-    counts = cohort.groupBy("received_adjustment", "terminated").agg(F.count(F.lit(1)).alias("n"))
+    known = cohort.where(F.col("received_adjustment").isin(0, 1))  # at most four groups are broadcast
+    counts = known.groupBy("received_adjustment", "terminated").agg(F.count(F.lit(1)).alias("n"))
     spark = cohort.sparkSession
     grid = spark.createDataFrame([(a, t) for a in (0, 1) for t in (0, 1)], "received_adjustment int, terminated int")
     return grid.join(F.broadcast(counts), ["received_adjustment", "terminated"], "left").select(

@@ -181,3 +181,11 @@ def test_auto_histogram_bin_count_and_totals(spark):
     assert abs(got - want) <= 1
     hist = histogram(df, F.col("v"), "auto").collect()
     assert len(hist) == got and sum(r["n"] for r in hist) == len(values)
+
+
+def test_positions_restart_in_the_group_without_a_value(spark):
+    from crewlens.operators.ranking import global_positions
+
+    df = spark.createDataFrame([("a", 1), (None, 2), (None, 3), ("a", 4), ("b", 5)], "g string, v int")
+    got = global_positions(df, [F.desc("v")], ["g"], count_col="n").collect()
+    assert {r["v"]: (r["position"], r["n"]) for r in got} == {4: (0, 2), 1: (1, 2), 3: (0, 2), 2: (1, 2), 5: (0, 1)}
