@@ -1,25 +1,31 @@
 """Near-duplicate embeddings through a robust-pruned proximity graph.
 
 Every vector joins the shards of its closest centres, so that shards overlap and
-close vectors on a border still meet.  Each shard builds a flat graph.  Vectors enter in batches; a greedy beam search from the medoid
-collects candidates, and robust pruning keeps those that no kept neighbour
-makes redundant.  The adjacency lists that a vector has in its shards are
-united, and every shard searches the united graph for its own vectors: a greedy
-search from the medoid, then an expansion over all neighbours that lie within
-the range.
-
-A vector is at home in the shard of its closest centre.  Links are counted there:
-a vector is compared in double precision with all that are at home in the shards
-it joined, and then in every shard that a link leads to, until no link leads to a
-shard where the vector has not been.  So a group of close vectors may spread over
-any number of shards, and no table of all its pairs is needed.
+close vectors on a border still meet.  Each shard builds a flat graph.  Vectors
+enter in batches of similar ones; a greedy beam search from the closest medoids
+collects candidates, and robust pruning keeps those that no kept neighbour makes
+redundant.  The adjacency lists that a vector has in its shards are united.
+
+Links come from searches of the united graph.  A search runs greedily from the
+closest medoids of a shard, then expands over all neighbours within the range (and a
+little beyond it), and verifies what it finds in double precision.  A vector
+first searches the shards it joined.  Each link leads on to the shards that the
+other vector joined, where the next search starts from that vector, until no link
+leads to a shard where the vector has not been.  So a group of close vectors may
+spread over any number of shards, and no table of all its pairs is needed.  A
+vector is at home in the shard of its closest centre, and counts as a link there
+only.
+
+An audit compares a bounded number of vectors with all others.  If the searches
+found too few of their links, they are run again with a wider beam and margin.
 
 Equal vectors are indexed once and counted.
 """
 
 from __future__ import annotations
 
-from functools import partial
+import warnings
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -38,6 +44,15 @@ SHARD_ROWS = 4_000  # vectors per centre, on average
 SAMPLE_ROWS = 20_000  # at most this many vectors fit the centres
 OVERLAP = 3  # shards that a vector joins
 BATCH = 512
+BATCH_MATES = 12
+CELL_ROWS = 64  # vectors per medoid of a graph, on average
+MOST_MEDOIDS = 1_024
+ENTRIES = 4  # medoids from which a search starts
+SEARCH_CELLS = 1 << 25  # marks of visited vectors that a task holds at a time
+AUDIT_ROWS = 4_000  # vectors whose links are compared with those of a search through all vectors
+LEAST_RECALL = 0.95
+WIDTHS = (1, 2, 4)  # beams and margins, as multiples, that are tried until the recall suffices
+MARGIN = 0.02  # vectors this far below the range are still expanded
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -69,17 +84,24 @@ class Graph:
 
     def __init__(self, vectors: np.ndarray, neighbours: np.ndarray | None = None):
         self.vectors = vectors.astype(np.float32)
-        self.medoid = int((self.vectors @ self.vectors.mean(axis=0)).argmax())
+        some = np.random.default_rng(1).permutation(len(vectors))[:SAMPLE_ROWS]
+        centres = fit_centres(self.vectors[some], min(MOST_MEDOIDS, 1 + len(vectors) // CELL_ROWS), rounds=3)
+        near = [self.vectors[low : low + BATCH] @ centres.T for low in range(0, len(vectors), BATCH)]
+        self.cells, likeness = np.concatenate([n.argmax(axis=1) for n in near]), np.concatenate([n.max(axis=1) for n in near])
+        closest_first = np.lexsort((-likeness, self.cells))
+        self.medoids = closest_first[np.unique(self.cells[closest_first], return_index=True)[1]]
         self.neighbours = np.full((len(vectors), DEGREE), -1, np.int32) if neighbours is None else neighbours
 
-    def beam_search(self, queries: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-        """Closest vectors found for each query, best first, and their cosines; all queries advance together."""
-        n, wanted = len(queries), self.vectors[queries]
+    def beam_search(self, wanted: np.ndarray, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+        """Closest vectors found for each wanted one, best first, and their cosines; all searches advance together."""
+        n = len(wanted)
         ids = np.full((n, beam), -1, np.int32)
         near = np.full((n, beam), -2.0, np.float32)
         done = np.ones((n, beam), bool)
-        ids[:, 0], done[:, 0] = self.medoid, False
-        near[:, 0] = wanted @ self.vectors[self.medoid]
+        likeness = wanted @ self.vectors[self.medoids].T
+        entries = np.argsort(-likeness, axis=1)[:, :ENTRIES]
+        first = slice(0, entries.shape[1])
+        ids[:, first], near[:, first], done[:, first] = self.medoids[entries], np.take_along_axis(likeness, entries, 1), False
         rows = np.arange(n)
         while len(rows):
             at = (~done[rows]).argmax(axis=1)  # the best candidate not yet expanded
@@ -118,9 +140,13 @@ class Graph:
             usable[rows, best] = False
         return kept
 
-    def insert(self, points: np.ndarray) -> None:
-        found, _ = self.beam_search(points)
-        self.neighbours[points] = self.prune(points, np.hstack([found, self.neighbours[points]]))
+    def insert(self, points: np.ndarray, mates: np.ndarray) -> None:
+        """Add ``points``; ``mates`` are these and others of their cells, which a search may not reach yet."""
+        found, _ = self.beam_search(self.vectors[points])
+        alike = self.vectors[points] @ self.vectors[mates].T
+        alike[points[:, None] == mates] = -2.0
+        mates = mates[np.argsort(-alike, axis=1)[:, :BATCH_MATES]]
+        self.neighbours[points] = self.prune(points, np.hstack([found, mates, self.neighbours[points]]))
         # Edges back; lists that overflow are pruned again.
         source = np.repeat(points, DEGREE)
         target = self.neighbours[points].ravel()
@@ -140,36 +166,50 @@ class Graph:
                 sizes = np.where(group, 0, sizes)
 
     def build(self) -> None:
-        order = np.random.default_rng(1).permutation(len(self.vectors))
-        order = np.concatenate([[self.medoid], order[order != self.medoid]]).astype(np.int64)
-        start, size = 0, 1
-        while start < len(order):  # batches double, so early points already meet a graph
-            self.insert(order[start : start + size])
-            start, size = start + size, min(2 * size, BATCH)
-
-    def within_range(self, queries: np.ndarray, exact: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query, vector) with a cosine of ``least`` or more in double precision."""
-        found, near = self.beam_search(queries)
-        row, place = np.nonzero((found >= 0) & (near >= least - 1e-4))
+        order = np.argsort(self.cells, kind="stable")
+        for low in range(0, len(order), BATCH):
+            self.insert(order[low : low + BATCH], order[max(0, low - 2 * CELL_ROWS) : low + BATCH])
+
+    @cached_property
+    def both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """All edges in both directions: where the list of each vector begins, and the lists.
+
+        A vector that is in nobody's short list is still reached from those in its own.
+        """
         total = len(self.vectors)
-        seen = np.unique(row.astype(np.int64) * total + found[row, place])
-        waiting = seen
-        while len(waiting):  # expand everything inside the range
-            row, at = waiting // total, waiting % total
-            pairs = []
-            for low in range(0, len(at), 1 << 16):
-                part = slice(low, low + (1 << 16))
-                around = self.neighbours[at[part]]
-                key = np.unique((row[part][:, None] * total + around)[around >= 0])
-                near = np.einsum("id,id->i", self.vectors[queries[key // total]], self.vectors[key % total])
-                pairs.append(key[near >= least - 1e-4])
-            waiting = np.setdiff1d(np.concatenate(pairs), seen)
-            seen = np.union1d(seen, waiting)
-        row, at = seen // total, seen % total
-        sure = [np.einsum("id,id->i", exact[queries[row[i : i + 65536]]], exact[at[i : i + 65536]]) >= least
-                for i in range(0, len(row), 65536)]
-        keep = np.concatenate([*sure, np.zeros(0, bool)]) & (queries[row] != at)
-        return queries[row[keep]], at[keep]
+        source, place = np.nonzero(self.neighbours >= 0)
+        target = self.neighbours[source, place].astype(np.int64)
+        source, target = np.divmod(np.unique(np.concatenate([source * total + target, target * total + source])), total)
+        return np.searchsorted(source, np.arange(total + 1)), target
+
+    def within_range(self, wanted: np.ndarray, start: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (place in ``wanted``, vector) that may have a cosine of ``least`` or more.
+
+        The search starts from medoids and, once it is close, from ``start``.
+        """
+        total, border = len(self.vectors), least - MARGIN * width
+        begins, edges = self.both_ways
+        visited = np.zeros(len(wanted) * total, bool)
+        found, near = self.beam_search(wanted, BEAM * width)
+        row, place = np.nonzero((found >= 0) & (near >= border))
+        waiting = np.union1d(row * total + found[row, place], np.arange(len(wanted)) * total + start)
+        hits = []
+        while len(waiting):  # expand everything inside the border
+            visited[waiting] = True
+            inside = []
+            for low in range(0, len(waiting), 1 << 15):
+                row, at = np.divmod(waiting[low : low + (1 << 15)], total)
+                near = np.einsum("id,id->i", wanted[row], self.vectors[at])
+                hits.append(waiting[low : low + (1 << 15)][near >= least - 1e-4])
+                row, at = row[near >= border], at[near >= border]
+                sizes = begins[at + 1] - begins[at]
+                places = np.arange(sizes.sum()) + np.repeat(begins[at] - np.cumsum(sizes) + sizes, sizes)
+                key = np.repeat(row * total, sizes) + edges[places]
+                key = np.unique(key[~visited[key]])
+                visited[key] = True
+                inside.append(key)
+            waiting = np.concatenate(inside)
+        return np.divmod(np.concatenate(hits), total)
 
 
 def _assign(frames, centres):
@@ -190,55 +230,56 @@ def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"vec_id": ids, "near": [ids[line[line >= 0]].tolist() for line in graph.neighbours]})
 
 
-def _graph_hits(rows: pd.DataFrame, exact: np.ndarray, least: float):
-    """Links of the shard's own vectors with all that joined it, found over the united lists."""
-    ids = rows["vec_id"].to_numpy()
-    lists = [np.asarray(near, np.int64) for near in rows["near"]]
-    place = [np.searchsorted(ids, near).clip(0, len(ids) - 1) for near in lists]
-    inside = [p[ids[p] == near] for p, near in zip(place, lists, strict=True)]
-    neighbours = np.full((len(ids), max(1, *map(len, inside)) if len(inside) > 1 else 1), -1, np.int32)
-    for i, line in enumerate(inside):
-        neighbours[i, : len(line)] = line
-    graph, own = Graph(exact, neighbours), np.flatnonzero(rows["own"].to_numpy())
-    for low in range(0, len(own), BATCH):
-        yield graph.within_range(own[low : low + BATCH], exact, least)
+def _shard_graph(rows: pd.DataFrame, exact: np.ndarray) -> Graph:
+    """The part of the united graph that lies among ``rows``, which are sorted by id."""
+    ids, sizes = rows["vec_id"].to_numpy(), rows["near"].map(len).to_numpy()
+    source = np.repeat(np.arange(len(ids)), sizes)
+    named = np.concatenate([*rows["near"], np.zeros(0, np.int64)]).astype(np.int64)
+    target = np.searchsorted(ids, named).clip(0, len(ids) - 1)
+    inside = ids[target] == named
+    source, target = source[inside], target[inside]
+    sizes = np.bincount(source, minlength=len(ids))
+    neighbours = np.full((len(ids), max(1, sizes.max())), -1, np.int32)
+    neighbours[source, np.arange(len(source)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = target
+    return Graph(exact, neighbours)
 
 
-def _search_shard(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the vectors that ask in a shard and those at home there.
+def _search_shard(rows: pd.DataFrame, least: float, width: int) -> pd.DataFrame:
+    """Links between the vectors that ask in a shard and its members, found over the graph.
 
-    For each vector with links: how many rows it links with, a parent in a
-    spanning forest, and the shards that its links joined.
+    Vectors that ask start from ``start``, a member.  For each vector with links:
+    how many rows it links with among those at home in the shard, a parent in a
+    spanning forest, and the shards that its links joined, each with one of these
+    links.
     """
     rows = rows.sort_values("vec_id", ignore_index=True)
     exact, ids, copies = unit_rows(rows["vector"]), rows["vec_id"].to_numpy(), rows["copies"].to_numpy(np.int64)
-    joins = np.stack(rows["joins"].to_numpy())
+    own, joins = rows["own"].to_numpy(), np.stack(rows["joins"].to_numpy())
     shards, place = np.unique(joins, return_inverse=True)
     place = place.reshape(joins.shape)
-    labels, links, leads = np.arange(len(ids)), np.zeros(len(ids), np.int64), np.zeros((len(ids), len(shards)), bool)
-
-    def follow(a: np.ndarray, b: np.ndarray) -> None:
-        nonlocal labels
+    labels, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    leads = np.full((len(ids), len(shards)), -1, np.int32)
+    members, asking = np.flatnonzero(rows["near"].notna()), np.flatnonzero(rows["start"].notna())
+    graph = _shard_graph(rows.iloc[members], exact[members])
+    start = np.searchsorted(ids[members], rows["start"].iloc[asking].to_numpy(np.int64))
+    step = max(1, min(BATCH, SEARCH_CELLS // len(members)))
+    for low in range(0, len(asking), step):
+        some = asking[low : low + step]
+        a, b = graph.within_range(exact[some].astype(np.float32), start[low : low + step], least, width)
+        a, b = some[a], members[b]
+        sure = [np.einsum("id,id->i", exact[a[i : i + 65536]], exact[b[i : i + 65536]]) >= least for i in range(0, len(a), 65536)]
+        keep = np.concatenate([*sure, np.zeros(0, bool)]) & (a != b)
+        a, b = a[keep], b[keep]
         if len(a):
+            np.add.at(links, a[own[b]], copies[b[own[b]]])
             labels = merge_labels(labels, a, b)
             for joined in place.T:
-                leads[a, joined[b]] = True
-                leads[b, joined[a]] = True
-
-    home, asking = np.flatnonzero(rows["own"].to_numpy()), np.flatnonzero(rows["asks"].to_numpy())
-    at_home = exact[home].T
-    for low in range(0, len(asking), BATCH):
-        a, b = np.nonzero(exact[asking[low : low + BATCH]] @ at_home >= least)
-        a, b = asking[low + a], home[b]
-        a, b = a[a != b], b[a != b]
-        np.add.at(links, a, copies[b])
-        follow(a, b)
-    if "near" in rows:
-        for a, b in _graph_hits(rows, exact, least):
-            follow(a, b)
-    linked = np.flatnonzero(leads.any(axis=1))
+                leads[a, joined[b]] = b
+                leads[b, joined[a]] = a
+    linked = np.flatnonzero((leads >= 0).any(axis=1))
+    onward = [[{"shard": int(shards[s]), "start": int(ids[leads[i, s]])} for s in np.flatnonzero(leads[i] >= 0)] for i in linked]
     return pd.DataFrame({"vec_id": ids[linked], "n_links": links[linked], "parent": ids[labels[linked]],
-                         "leads": pd.Series([shards[leads[i]].tolist() for i in linked], dtype=object)})
+                         "leads": pd.Series(onward, dtype=object)})
 
 
 def near_vectors(table: DataFrame, least: float = 0.95, shard_rows: int = SHARD_ROWS,
@@ -281,54 +322,56 @@ def near_vectors(table: DataFrame, least: float = 0.95, shard_rows: int = SHARD_
 
 def _links(distinct: DataFrame, least: float, shard_rows: int, sample_rows: int) -> DataFrame:
     total = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("vec_id")).limit(sample_rows).select("vector").collect()
-    centres = fit_centres(unit_rows([r["vector"] for r in sample]), min(len(sample), max(1, round(total / shard_rows))))
+    drawn = F.xxhash64("vec_id")
+    sample = distinct.select(drawn.alias("drawn"), "vec_id", "vector").orderBy("drawn").limit(max(sample_rows, AUDIT_ROWS)).collect()
+    fitting = unit_rows([r["vector"] for r in sample[:sample_rows]])
+    centres = fit_centres(fitting, min(len(fitting), max(1, round(total / shard_rows))))
     dealt = settle(distinct.mapInPandas(partial(_assign, centres=centres),
                                         "vector array<double>, vec_id long, copies long, joins array<int>, shard int, own boolean"))
     lists = dealt.groupBy("shard").applyInPandas(_build_shard, "vec_id long, near array<long>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    search = partial(_search_shard, least=least)
-    schema = "vec_id long, n_links long, parent long, leads array<int>"
-    found = settle(dealt.join(settle(united), "vec_id").withColumn("asks", F.lit(True)).groupBy("shard").applyInPandas(search, schema))
-    every, asked = found, dealt.select("vec_id", "shard")
-    at_home = dealt.where("own").withColumn("asks", F.lit(False))
+    graph = settle(dealt.join(united, "vec_id"))
+    audited = sample[:AUDIT_ROWS]
+    true = count_links(distinct, audited, least)
+    for width in WIDTHS:
+        found = _search(graph, least, width)
+        counted = found.where(drawn <= audited[-1]["drawn"]).agg(F.sum("n_links")).first()[0] or 0
+        if counted >= LEAST_RECALL * true:
+            return found
+    warnings.warn(f"near vectors: {counted} of {true} audited links found", stacklevel=2)
+    return found
+
+
+def _search(graph: DataFrame, least: float, width: int) -> DataFrame:
+    """Search the shards each vector joined, then those its links lead to, until no link leads anywhere new."""
+    search = partial(_search_shard, least=least, width=width)
+    schema = "vec_id long, n_links long, parent long, leads array<struct<shard: int, start: long>>"
+    found = settle(graph.withColumn("start", F.col("vec_id")).groupBy("shard").applyInPandas(search, schema))
+    every, asked = found, graph.select("vec_id", "shard")
     while True:
-        leads = found.select("vec_id", F.explode("leads").alias("shard")).distinct()
+        leads = found.select("vec_id", F.explode("leads").alias("lead")).groupBy("vec_id", "lead.shard").agg(
+            F.min("lead.start").alias("start"))
         fresh = settle(leads.join(asked, ["vec_id", "shard"], "left_anti"))
         if fresh.isEmpty():
             return every
-        asking = at_home.drop("shard").join(fresh, "vec_id").withColumns({"own": F.lit(False), "asks": F.lit(True)})
-        hosts = at_home.join(fresh.select("shard").distinct(), "shard", "left_semi")
-        found = settle(hosts.unionByName(asking).groupBy("shard").applyInPandas(search, schema))
-        every, asked = every.unionByName(found), asked.unionByName(fresh)
+        asking = graph.where("own").drop("shard", "own", "near").join(fresh, "vec_id").withColumn("own", F.lit(False))
+        hosts = graph.join(fresh.select("shard").distinct(), "shard", "left_semi")
+        found = settle(hosts.unionByName(asking, allowMissingColumns=True).groupBy("shard").applyInPandas(search, schema))
+        every, asked = every.unionByName(found), asked.unionByName(fresh.select("vec_id", "shard"))
 
 
-def audit_recall(table: DataFrame, found: DataFrame, least: float = 0.95, every: int = 20) -> float:
-    """Share of true links that ``found`` counts, for the vectors whose id is divisible by ``every``.
+def count_links(distinct: DataFrame, audited: list, least: float) -> int:
+    """Links of the ``audited`` rows, by comparing them with all of ``distinct`` (``vec_id``, ``vector``, ``copies``)."""
+    ids, wanted = np.array([r["vec_id"] for r in audited]), unit_rows([r["vector"] for r in audited]).T
 
-    These vectors are compared with all others in blocks, in the manner of a brute-force search.
-    """
-    rows = table.where(F.col("vec_id") % every == 0).select("vec_id", "embedding").toLocalIterator()
-    true, counted, block = 0, 0, []
-
-    def compare(block) -> int:
-        ids, queries = np.array([r["vec_id"] for r in block]), unit_rows([r["embedding"] for r in block])
-
-        def count(frames):
-            for frame in frames:
-                near = unit_rows(frame["embedding"]) @ queries.T >= least
-                near &= frame["vec_id"].to_numpy()[:, None] != ids
-                yield pd.DataFrame({"n": [int(near.sum())]})
-
-        return table.select("vec_id", "embedding").mapInPandas(count, "n long").agg(F.sum("n")).first()[0]
-
-    for row in rows:
-        block.append(row)
-        if len(block) == 4096:
-            true, block = true + compare(block), []
-    true += compare(block) if block else 0
-    counted = found.where(F.col("vec_id") % every == 0).agg(F.sum("n_links")).first()[0] or 0
-    return counted / true if true else 1.0
+    def count(frames):
+        for frame in frames:
+            for low in range(0, len(frame), BATCH):
+                part = frame.iloc[low : low + BATCH]
+                near = (unit_rows(part["vector"]) @ wanted >= least) & (part["vec_id"].to_numpy()[:, None] != ids)
+                yield pd.DataFrame({"n": [int(near.sum(axis=1) @ part["copies"].to_numpy())]})
+
+    return distinct.select("vec_id", "vector", "copies").mapInPandas(count, "n long").agg(F.sum("n")).first()[0] or 0
 
 
 def run_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

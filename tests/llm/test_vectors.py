@@ -1,6 +1,7 @@
 """Near-duplicate vectors, against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from crewlens.llm import vectors
 from crewlens.sources.tables import read_table
@@ -25,11 +26,9 @@ def plain(rows, least=0.95):
 
 def test_embeddings_table(spark, sf_dir, data_root):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.run_near_vectors(spark, sf_dir).collect()}
-    table = read_table(spark, sf_dir, "embeddings")
-    want = plain([(r["vec_id"], r["embedding"]) for r in table.collect()])
+    want = plain([(r["vec_id"], r["embedding"]) for r in read_table(spark, sf_dir, "embeddings").collect()])
     assert got.keys() == want.keys()
     assert sum(got[i] == want[i] for i in want) >= 0.99 * len(want)
-    assert vectors.audit_recall(table, vectors.run_near_vectors(spark, sf_dir)) >= 0.9
 
 
 def test_shards_together_find_all_links(spark):
@@ -62,3 +61,20 @@ def test_links_reach_all_shards_of_a_large_group(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_vectors(df, shard_rows=60).collect()}
     assert got == plain(rows)
+
+
+def test_links_come_from_the_graph_and_are_audited(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=(60, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base + rng.normal(size=(60, 16)) * 0.05]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    distinct = df.selectExpr("vec_id", "embedding AS vector", "1L AS copies")
+    assert vectors.count_links(distinct, distinct.collect(), 0.95) == 120
+    assert vectors.near_vectors(df).where("n_links = 1").count() == 120
+
+    def build_nothing(rows):
+        return rows[["vec_id"]].assign(near=[[] for _ in range(len(rows))])
+
+    monkeypatch.setattr(vectors, "_build_shard", build_nothing)
+    with pytest.warns(UserWarning, match=r" \d of 120 audited links"):
+        assert vectors.near_vectors(df).where("n_links > 0").count() < 10  # medoids need no edge
