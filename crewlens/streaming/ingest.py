@@ -26,9 +26,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, cont
 
 def _load_batch(table_dir: str, report_dir: str | None, loaded: list[str], rejected: list[str]):
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(
-            F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"
-        )
+        files = batch.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "path")
+        if files.isEmpty():
+            return
         parsed = exports.parse_exports(files).persist()
         rows = exports.typed_records(parsed, F.lit(exports.load_time()))
         if report_dir is not None:

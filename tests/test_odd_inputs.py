@@ -16,16 +16,22 @@ def test_features_with_one_outcome_only(spark, label):
     assert [tuple(r)[1:] for r in quality] == [(None, None, None)]
 
 
-def test_export_keeps_records_of_any_shape(spark):
+def test_export_keeps_records_of_any_shape(spark, scratch):
     header = ["Employee ID", "City", "Company"]
     text = "\n" * exports.BANNER_LINES + "\n".join([",".join(header), "1,A,x", "2,B", "3,C,x,extra", f"4,{'d' * 200_000},x"])
-    raw = spark.createDataFrame([("f.csv", bytearray(text.encode()))], "file_name string, content binary")
-    parsed = exports.parse_exports(raw)
+    for name, content in (("f [1].csv", text), ("short.csv", "banner")):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as f:
+            f.write(content)
+    listed = exports.list_exports(spark, scratch)
+    parsed = exports.parse_exports(listed)
     records = parsed.where("kind = 'record'").orderBy("record_no").collect()
     city, company = exports.LOAD_COLUMNS.index("city"), exports.LOAD_COLUMNS.index("company")
     assert [len(r["fields"][city]) for r in records] == [1, 1, 1, 200_000]
     assert [r["fields"][company] for r in records] == ["x", None, "x", "x"]
-    assert parsed.where("kind = 'file'").first()["n_ragged"] == 2
+    report = {r["file_name"]: (r["n_records"], r["n_ragged"], r["ok"]) for r in exports.load_report(parsed).collect()}
+    assert report == {"f [1].csv": (4, 2, False), "short.csv": (0, 0, False)}
+    lines = {r["file_name"]: (r["size_bytes"], r["n_lines"]) for r in exports.manifest(listed, parsed).collect()}
+    assert lines == {"f [1].csv": (len(text), text.count("\n") + 1), "short.csv": (6, 1)}
 
 
 def test_only_whole_numbers_are_ids(spark):
