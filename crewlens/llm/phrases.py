@@ -81,21 +81,23 @@ def count_chunk(texts: list[bytes], lang: bytes, size: int, is_open: OpenPhrases
         return [name for name in names if name != BORDER], counts
     if len(names):
         usable &= is_open(b"w", lang, names)
-    at, grown, phrases = np.flatnonzero(usable[codes]), codes, names  # where phrases start, their numbers, their texts
-    numbers = np.full(len(codes) + 1, -1)
-    numbers[at] = grown[at]
+    at, numbers, phrases = np.flatnonzero(usable[codes]), np.append(codes, -1), names  # where usable words run on, what starts there, its texts
     for length in range(2, size + 1):
-        follows = at[(at + length - 1 < len(codes))]
-        follows = follows[usable[codes[follows + length - 1]]]
+        at = at[at + length - 1 < len(codes)]
+        at = at[usable[codes[at + length - 1]]]
+        before, after, grown = numbers[at], numbers[at + 1], at
         if length > 2:
-            begins, ends = (is_open(kind, lang, phrases) for kind in (b"b", b"e"))
-            after = numbers[follows + 1]
-            follows = follows[begins[numbers[follows]] | (ends[after] & (after >= 0))] if len(phrases) else follows[:0]
-        pairs, inverse, counts = np.unique(numbers[follows] * len(names) + codes[follows + length - 1],
-                                           return_inverse=True, return_counts=True)
-        phrases = [phrases[p // len(names)] + b" " + names[p % len(names)] for p in pairs.tolist()]
-        at, numbers = follows, np.full(len(codes) + 1, -1)
-        numbers[follows] = inverse
+            # The last mark is for the number -1, of a phrase that did not grow.
+            begins, ends = (np.append(is_open(kind, lang, phrases), False) for kind in (b"b", b"e"))
+            chosen = begins[before] | ends[after]
+            before, after, grown = before[chosen], after[chosen], at[chosen]
+        # A phrase is its beginning and a word or, if only its end has grown, a word and that end (below zero).
+        keys = np.where(before >= 0, before * len(names) + codes[grown + length - 1], -1 - after * len(names) - codes[grown])
+        keys, inverse, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        phrases = [phrases[k // len(names)] + b" " + names[k % len(names)] if k >= 0
+                   else names[(-1 - k) % len(names)] + b" " + phrases[(-1 - k) // len(names)] for k in keys.tolist()]
+        numbers = np.full(len(codes) + 1, -1)
+        numbers[grown] = inverse
     return phrases, counts
 
 

@@ -59,6 +59,15 @@ def test_matches_a_plain_count(spark, top, least, first_rank):
     assert sorted(map(tuple, got)) == plain(docs, top, least, 80)
 
 
+def test_longer_phrase_with_common_words(spark):
+    """"bank of america" gives way to "the bank of america", although "the bank" and "bank of" are no set phrases."""
+    docs = [("the bank of america", "en")] * 30 + [("the, of", "en")] * 3000 + [("kith kin, kith, kith", "en")] * 20
+    df = spark.createDataFrame(docs, "text string, lang string")
+    got = phrases.find_phrases(df, top=1, least=10, first_rank=1).collect()
+    assert [row.phrase for row in got] == ["kith kin"]
+    assert sorted(map(tuple, got)) == plain(docs, 1, 10, 80)
+
+
 def test_empty_table(spark):
     assert phrases.find_phrases(spark.createDataFrame([], "text string, lang string")).count() == 0
 
