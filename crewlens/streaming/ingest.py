@@ -65,7 +65,7 @@ def ingest_stream(
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.load(f"{landing_dir.rstrip('/')}/*.csv")
+    stream = reader.load(f"{landing_dir.rstrip('/')}/*.csv").select("path")  # the source then leaves the contents unread
     loaded: list[str] = []
     rejected: list[str] = []
     query = (
